@@ -115,8 +115,10 @@ def interval_sums(
     the indexes past the highest end of the intervals sorted before it.
     """
     by_start = Window.partitionBy(*keys).orderBy("_lo", "_hi")
-    covered = F.max("_hi").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    first_new = F.greatest(F.col("_lo"), F.coalesce(covered + 1, F.col("_lo")))
+    spans = spans.withColumn(
+        "_covered", F.max("_hi").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    first_new = F.greatest(F.col("_lo"), F.coalesce(F.col("_covered") + 1, F.col("_lo")))
     fresh = F.when(first_new <= F.col("_hi"), F.sequence(first_new, F.col("_hi"))).otherwise(
         F.array().cast("array<bigint>")
     )
