@@ -60,7 +60,9 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
         elif series.dtype == object:
             out[col] = series.map(lambda v: None if v is None or v is pd.NA else str(v))
         elif pd.api.types.is_float_dtype(series):
-            out[col] = series.round(6)
+            out[col] = series.map(
+                lambda v: None if pd.isna(v) else (str(int(v)) if float(v).is_integer() else f"{v:.6f}")
+            )
     out = out.astype(object).where(out.notna(), None)
     return out
 
