@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from eventlens.operators.dedupe import one_per_key
@@ -41,9 +42,13 @@ def merge_by_key(
         present = existing.select(F.col(RANGE_COL).cast("long").alias(RANGE_COL), key)
         fresh = fresh.join(present, [RANGE_COL, key], "left_anti")
     fresh.write.mode("append").partitionBy(RANGE_COL).parquet(target)
-    return read_merged(spark, target, rows.columns)
+    return read_merged(spark, target, rows.schema)
 
 
-def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The merged table with its original columns (the range column dropped)."""
-    return spark.read.parquet(target).select(*columns)
+def read_merged(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The merged table with its original columns (the range column dropped).
+
+    The schema is given, so a table that holds no rows yet reads as empty.
+    """
+    stored = StructType([*schema.fields, StructField(RANGE_COL, LongType())])
+    return spark.read.schema(stored).parquet(target).select(*schema.fieldNames())
