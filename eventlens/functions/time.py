@@ -67,21 +67,17 @@ def utc_text(ts: str | Column) -> Column:
     """Render a timestamp as ``yyyy-MM-dd HH:mm:ss.S`` in UTC.
 
     The digit after the point is tenths of a second, so a whole-second window
-    end reads ``2026-02-02 01:05:00.0``.
+    end reads ``2026-02-02 01:05:00.0``.  The instant is shifted onto a
+    zone-less timestamp by interval arithmetic, so the session zone plays no
+    part.
     """
     col = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(col)
-    day = F.floor(micros / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
-    in_day = micros - day * F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)
-    seconds = F.floor(in_day / MICROS_PER_SECOND)
-    return F.format_string(
-        "%s %02d:%02d:%02d.%d",
-        F.date_from_unix_date(day.cast("int")).cast("string"),
-        F.floor(seconds / 3600).cast("int"),
-        F.floor((seconds % 3600) / 60).cast("int"),
-        (seconds % 60).cast("int"),
-        F.floor((in_day % MICROS_PER_SECOND) / 100_000).cast("int"),
-    )
+    seconds = (F.unix_micros(col) / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    local = F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.date_format(local, "yyyy-MM-dd HH:mm:ss.S")
+
+
+_EPOCH = "1970-01-01 00:00:00"
 
 
 # A web-log time stamp: day, numeric month, year, then hour, minute, second.

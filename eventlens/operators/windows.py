@@ -119,21 +119,18 @@ def interval_sums(
         "_covered", F.max("_hi").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     )
     first_new = F.greatest(F.col("_lo"), F.coalesce(F.col("_covered") + 1, F.col("_lo")))
-    fresh = F.when(first_new <= F.col("_hi"), F.sequence(first_new, F.col("_hi"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    marks = F.concat(
-        F.transform(fresh, lambda e: F.struct(e.alias("e"), F.lit(0).cast("long").alias("d"))),
-        F.array(
-            F.struct(F.col("_lo").alias("e"), F.col("_c").alias("d")),
-            F.struct((F.col("_hi") + 1).alias("e"), (-F.col("_c")).alias("d")),
-        ),
-    )
-    deltas = (
-        spans.select(*keys, F.explode(marks).alias("_m"))
-        .groupBy(*keys, F.col("_m.e").alias("_end"))
-        .agg(F.sum("_m.d").alias("_d"))
+    stop = F.col("_hi") + 1
+    # Element 0 carries +c at the interval start; the fresh ends follow, and
+    # the last one, hi + 1, carries -c.  A start that an earlier interval
+    # already emitted appears twice, which the sum below absorbs.
+    marks = F.concat(F.array(F.col("_lo")), F.sequence(F.least(first_new, stop), stop))
+    exploded = spans.select(*keys, "_lo", "_c", "_hi", F.posexplode(marks).alias("_pos", "_end"))
+    delta = (
+        F.when(F.col("_pos") == 0, F.col("_c"))
+        .when(F.col("_end") == F.col("_hi") + 1, -F.col("_c"))
+        .otherwise(F.lit(0).cast("long"))
     )
+    deltas = exploded.groupBy(*keys, "_end").agg(F.sum(delta).alias("_d"))
     running = Window.partitionBy(*keys).orderBy("_end").rowsBetween(Window.unboundedPreceding, 0)
     return (
         deltas.withColumn(count_col, F.sum("_d").over(running))
