@@ -87,15 +87,17 @@ LOG_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
 def log_time(field: str | Column) -> Column:
     """Parse ``dd/MM/yyyy:HH:mm:ss`` as UTC; NULL unless it is a real instant.
 
-    Month names, day 32, February 30th, hour 24 and second 60 all give NULL.
+    One anchored regex checks the fixed-width shape; the parts are then plain
+    substrings.  Month names, day 32, February 30th, hour 24 and second 60
+    all give NULL.
     """
     col = F.col(field) if isinstance(field, str) else field
-    part = [
-        F.regexp_extract(col, LOG_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)
-    ]
-    day, month, year, hour, minute, second = part
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(col, start, length).cast("int")
+
+    day, month, year = part(1, 2), part(4, 2), part(7, 4)
+    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
     in_range = (hour < 24) & (minute < 60) & (second < 60)
-    stamp = F.try_make_timestamp(
-        year, month, day, hour, minute, second, F.lit("UTC")
-    )
+    stamp = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     return F.when(col.rlike(LOG_TIME_PATTERN) & in_range, stamp)

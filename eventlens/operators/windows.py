@@ -97,6 +97,13 @@ def sliding_counts(
             .groupBy(*keys, "_end")
             .agg(F.count(F.lit(1)).alias(count_col))
         )
+    elif strategy == "panes":
+        weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
+        ends = (
+            weighted.select(*keys, "_c", F.explode(F.sequence("_lo", "_hi")).alias("_end"))
+            .groupBy(*keys, "_end")
+            .agg(F.sum("_c").alias(count_col))
+        )
     elif strategy == "delta":
         weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
         ends = interval_sums(weighted, keys, count_col=count_col)
