@@ -88,10 +88,13 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH_COL}={int(batch_id)}"
-        )
+    def write(
+        self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+    ) -> None:
+        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows with their ``batch_id``; only batches below ``before`` if given."""
