@@ -14,8 +14,7 @@ TOPIC_KEY = ["topic", "partition_no", "msg_offset"]
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unkeyed CSV message per behaviour event: ``seq, payload``.
 
-    Write the ``payload`` column as the message value with
-    ``sources.topic.write_topic``.
+    ``sources.topic.write_topic`` publishes the same lines as message values.
     """
     events = one_per_key(read_behavior(spark, data_dir))
     return events.select("seq", encode_behavior(events).alias("payload"))
