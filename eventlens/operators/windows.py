@@ -15,6 +15,12 @@ belongs to the windows whose end index lies in ``[p + 1, p + n]``, with
   once and takes a running sum per key.  Work per key is bounded by the
   number of windows, not ``n`` times the rows, which is what makes a 1 hour
   window sliding by 5 seconds (720 windows per row) affordable.
+* ``hybrid`` decides per key.  A key whose panes are dense (on average more
+  than ``DENSE_PANES`` panes per window it covers) takes the delta route;
+  a sparse key, such as a long-tail URL seen a few times, has little
+  overlap to save and takes the cheaper pane-weighted explode.  The density
+  comes from a window over the key, the same partitioning the delta route
+  sorts by, so the choice adds no shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import duration_micros
 
 EXPLODE_MAX_FANOUT = 24
+DENSE_PANES = 4
 
 
 def _micros(ts: str | Column) -> Column:
@@ -89,7 +96,10 @@ def sliding_counts(
     """Rows per key per sliding window, as ``keys..., window_end, cnt``."""
     lo, hi, slide_us, fanout = sliding_window_ends(ts, size, slide, earliest_end)
     if strategy == "auto":
-        strategy = "explode" if fanout <= EXPLODE_MAX_FANOUT else "delta"
+        if fanout <= EXPLODE_MAX_FANOUT:
+            strategy = "explode"
+        else:
+            strategy = "hybrid" if keys else "delta"
     spans = df.select(*keys, lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
     if strategy == "explode":
         ends = (
@@ -107,6 +117,22 @@ def sliding_counts(
     elif strategy == "delta":
         weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
         ends = interval_sums(weighted, keys, count_col=count_col)
+    elif strategy == "hybrid":
+        weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
+        per_key = Window.partitionBy(*keys)
+        covered = F.max("_hi").over(per_key) - F.min("_lo").over(per_key) + 1
+        dense = F.count(F.lit(1)).over(per_key) * F.lit(fanout) > F.lit(DENSE_PANES) * covered
+        flagged = weighted.withColumn("_dense", dense)
+        dense_ends = interval_sums(
+            flagged.where("_dense").drop("_dense"), keys, count_col=count_col
+        )
+        sparse_ends = (
+            flagged.where(~F.col("_dense"))
+            .select(*keys, "_c", F.explode(F.sequence("_lo", "_hi")).alias("_end"))
+            .groupBy(*keys, "_end")
+            .agg(F.sum("_c").alias(count_col))
+        )
+        ends = dense_ends.unionByName(sparse_ends)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return ends.select(*keys, end_timestamp(F.col("_end"), slide_us).alias(window_col), count_col)

@@ -41,7 +41,7 @@ def brute_windows(rows, size, slide, key_index=0):
     return out
 
 
-@pytest.mark.parametrize("strategy", ["explode", "delta"])
+@pytest.mark.parametrize("strategy", ["explode", "panes", "delta", "hybrid"])
 def test_sliding_counts_match_brute_force(spark, events, strategy):
     timed = events.withColumn("ts", F.timestamp_seconds("t"))
     got = sliding_counts(timed, ["k"], "ts", "30 seconds", "5 seconds", strategy=strategy)
@@ -131,3 +131,15 @@ def test_prior_max(spark, events, width):
         expected[seq] = best
         best = t if best is None else max(best, t)
     assert actual == expected
+
+
+def test_hybrid_counts_mix_dense_and_sparse_keys(spark):
+    # One key with an event every second (dense), a few keys seen once or
+    # twice far apart (sparse), and a NULL key.
+    rows = [("hot", t) for t in range(0, 400)]
+    rows += [(f"tail{i}", 37 * i) for i in range(10)] + [("tail3", 390), (None, 5), (None, 200)]
+    df = spark.createDataFrame(rows, "k string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    hybrid = sliding_counts(df, ["k"], "ts", "60 seconds", "2 seconds", strategy="hybrid")
+    explode = sliding_counts(df, ["k"], "ts", "60 seconds", "2 seconds", strategy="explode")
+    assert hybrid.count() == explode.count()
+    assert hybrid.exceptAll(explode).count() == 0
