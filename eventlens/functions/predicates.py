@@ -12,8 +12,12 @@ STATIC_ASSET_EXTENSIONS = ("css", "js", "png", "ico")
 
 
 def is_exactly(col: str, value: str) -> Column:
-    """True only for an exact match; NULL and other spellings are false."""
-    return F.coalesce(F.col(col) == F.lit(value), F.lit(False))
+    """True only for an exact match; NULL and other spellings are false.
+
+    A null-safe equality is never NULL itself, and unlike a ``coalesce`` it
+    is pushed into the Parquet scan as a filter.
+    """
+    return F.col(col).eqNullSafe(F.lit(value))
 
 
 def is_not_exactly(col: str, value: str) -> Column:

@@ -100,7 +100,9 @@ def sliding_counts(
             strategy = "explode"
         else:
             strategy = "hybrid" if keys else "delta"
-    spans = df.select(*keys, lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
+    spans = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
+    if earliest_end is not None:
+        spans = spans.where(F.col("_lo") <= F.col("_hi"))
     if strategy == "explode":
         ends = (
             spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_end"))
