@@ -24,24 +24,35 @@ def ranked_clicks(
     data_dir: str,
     utc_offset_hours: int = 8,
     bucket_seconds: int = 60,
+    reset: str | None = "day",
 ) -> DataFrame:
     """Clicks with ``pos``: their place within (user, ad, local day) by (time, seq).
 
     The local day starts at midnight at ``utc_offset_hours`` (16:00 UTC for
     UTC+8).  A fraud pair can hold a large share of all clicks, so positions
     are computed per minute bucket and offset by the earlier buckets.
+    With ``reset=None`` the count never resets: positions run over the
+    pair's whole history, a lifetime cap.
     """
+    if reset not in ("day", None):
+        raise ValueError("reset is 'day' or None")
     clicks = one_per_key(read_ad_clicks(spark, data_dir)).withColumn(
         "local_day", utc_date("epoch_s", utc_offset_hours)
     )
+    group = CAP_GROUP if reset else ["user_id", "ad_id"]
     return position_in_group(
-        clicks, CAP_GROUP, ["epoch_s", "seq"], time_bucket("epoch_s", bucket_seconds)
+        clicks, group, ["epoch_s", "seq"], time_bucket("epoch_s", bucket_seconds)
     )
 
 
-def click_cap(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
-    """Clicks that pass the cap: the first ``cap`` per user, ad and local day."""
-    ranked = ranked_clicks(spark, data_dir)
+def click_cap(
+    spark: SparkSession, data_dir: str, cap: int = 100, reset: str | None = "day"
+) -> DataFrame:
+    """Clicks that pass the cap: the first ``cap`` per user, ad and local day.
+
+    ``reset=None`` applies the cap over the pair's whole history instead.
+    """
+    ranked = ranked_clicks(spark, data_dir, reset=reset)
     return ranked.where(F.col("pos") <= cap).select(
         "seq", "user_id", "ad_id", "province", "city", event_time_seconds("epoch_s").alias("ts")
     )

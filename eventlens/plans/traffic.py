@@ -17,15 +17,24 @@ def _hour_end(size_us: int):
     return F.floor(F.unix_micros("ts") / F.lit(size_us)) + 1
 
 
-def page_views(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+def page_views(
+    spark: SparkSession, data_dir: str, size: str = "1 hour", salts: int | None = None
+) -> DataFrame:
     """Site-wide views per tumbling window, labelled ``pv``.
 
     One global key per window: the partial aggregate leaves one row per
     window per task, so hot items or crawler users cost nothing extra.
-    A salted two-stage count gives the same totals and is not needed here.
+    With ``salts`` the count runs in two stages, first per (window, hash of
+    the arrival number modulo ``salts``) and then summed per window, which
+    spreads a window over ``salts`` reducers; the totals are the same.
     """
     events = views(read_behavior(spark, data_dir), [])
-    counts = tumbling_counts(events, [], "ts", size)
+    if salts:
+        salted = events.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(int(salts))))
+        partial = tumbling_counts(salted, ["_salt"], "ts", size)
+        counts = partial.groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
+    else:
+        counts = tumbling_counts(events, [], "ts", size)
     return counts.select(F.lit("pv").alias("url"), "window_end", "cnt")
 
 

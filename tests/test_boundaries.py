@@ -158,3 +158,19 @@ def test_late_rows_follow_the_high_water_mark(spark, write):
         per_url[r.url] = per_url.get(r.url, 0) + r.cnt
     assert per_url["/now"] == 120 and per_url["/thirty"] == 120
     assert 0 < per_url["/five"] < 120 and "/twelve" not in per_url
+
+
+def test_lifetime_cap_does_not_reset_at_midnight(spark, tmp_path):
+    import os
+
+    from eventlens import schemas
+    from eventlens.plans import ads
+
+    # Made-up clicks: 3 before and 3 after the UTC+8 midnight (16:00 UTC).
+    day_end = 1_770_048_000
+    rows = [(1, 90000, "P", "C", day_end - 10 + i, i) for i in range(3)]
+    rows += [(1, 90000, "P", "C", day_end + 10 + i, 10 + i) for i in range(3)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, schemas.AD_CLICKS).write.parquet(os.path.join(folder, "ad_click_log.parquet"))
+    assert ads.click_cap(spark, folder, cap=2).count() == 4
+    assert ads.click_cap(spark, folder, cap=2, reset=None).count() == 2

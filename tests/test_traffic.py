@@ -78,3 +78,14 @@ def test_unique_visitors_approx_bounds(spark):
     for r in rows:
         assert r.a is not None and r.x is not None
         assert abs(r.a - r.x) <= max(1, 0.03 * r.x)
+
+
+def test_salted_page_views_equal_the_plain_count(spark):
+    from eventlens.plans import traffic
+    from tests.conftest import scale_dir
+
+    for scale in ("sf0.001", "odd"):
+        plain = traffic.page_views(spark, scale_dir(scale))
+        salted = traffic.page_views(spark, scale_dir(scale), salts=10)
+        assert salted.columns == plain.columns
+        assert sorted(salted.collect()) == sorted(plain.collect())
