@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -112,10 +112,20 @@ class BatchTable:
         return self.read(spark).select(*self.schema.fieldNames())
 
     def latest(
-        self, spark: SparkSession, keys: Sequence[str], before: int | None = None
+        self,
+        spark: SparkSession,
+        keys: Sequence[str],
+        before: int | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
-        """Per key, the rows of the last batch that wrote the key (an upsert view)."""
+        """Per key, the rows of the last batch that wrote the key (an upsert view).
+
+        ``where`` filters before the per-key window, so a condition on a
+        partition column prunes the folders read.
+        """
         rows = self.read(spark, before)
+        if where is not None:
+            rows = rows.where(where)
         last = F.max(BATCH_COL).over(Window.partitionBy(*keys))
         return (
             rows.withColumn("_last", last)

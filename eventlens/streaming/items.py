@@ -176,6 +176,14 @@ def revise_ranking(
     return after, changes.select("is_add", *columns)
 
 
+WINDOW_HOUR = "window_hour"
+HOUR_US = 3_600_000_000
+
+
+def _window_hour(col: str = "window_end"):
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(HOUR_US)).cast("long")
+
+
 def ranking_change_stream(
     counts: DataFrame,
     key: str,
@@ -190,17 +198,31 @@ def ranking_change_stream(
     ``counts`` is an update-mode windowed count (``window_end, key, cnt``).
     The current ranking lives in ``{path}/ranking`` (an upsert table: per
     window, the rows of the last batch that touched it) and the changes in
-    ``{path}/changes``; both are replay-safe ``BatchTable`` folders.
+    ``{path}/changes``; both are replay-safe ``BatchTable`` folders.  The
+    ranking is partitioned by window-end hour, and a micro-batch reads back
+    only the hours its updates fall in, so its work is bounded by the span
+    of open windows, not by the age of the stream.
     """
-    ranking = BatchTable(f"{path}/ranking", ranking_schema(key, key_type))
+    schema = ranking_schema(key, key_type)
+    ranking = BatchTable(
+        f"{path}/ranking", StructType([*schema.fields, StructField(WINDOW_HOUR, LongType())])
+    )
     changes = BatchTable(f"{path}/changes", change_schema(key, key_type))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = ranking.latest(spark, ["window_end"], before=batch_id)
         batch = batch.persist()
-        after, diff = revise_ranking(batch, previous, key, n)
-        ranking.write(after, batch_id)
+        hours = batch.agg(
+            F.min(_window_hour()).alias("lo"), F.max(_window_hour()).alias("hi")
+        ).first()
+        touched = (
+            F.col(WINDOW_HOUR).between(hours["lo"], hours["hi"])
+            if hours["lo"] is not None
+            else F.lit(False)
+        )
+        previous = ranking.latest(spark, ["window_end"], before=batch_id, where=touched)
+        after, diff = revise_ranking(batch, previous.select(*schema.fieldNames()), key, n)
+        ranking.write(after.withColumn(WINDOW_HOUR, _window_hour()), batch_id, partition_by=[WINDOW_HOUR])
         changes.write(diff, batch_id)
         batch.unpersist()
 
@@ -216,7 +238,10 @@ def read_current_ranking(
     spark: SparkSession, path: str, key: str = "item_id", key_type=LongType()
 ) -> DataFrame:
     """The ranking after the last micro-batch."""
-    return BatchTable(f"{path}/ranking", ranking_schema(key, key_type)).latest(spark, ["window_end"])
+    schema = ranking_schema(key, key_type)
+    stored = StructType([*schema.fields, StructField(WINDOW_HOUR, LongType())])
+    latest = BatchTable(f"{path}/ranking", stored).latest(spark, ["window_end"])
+    return latest.select(*schema.fieldNames())
 
 
 def hot_items_changes(
