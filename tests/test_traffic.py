@@ -89,3 +89,23 @@ def test_salted_page_views_equal_the_plain_count(spark):
         salted = traffic.page_views(spark, scale_dir(scale), salts=10)
         assert salted.columns == plain.columns
         assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+def test_slot_hash_closed_form_equals_the_fold(spark):
+    from pyspark.sql import functions as F
+
+    from eventlens.functions.text import slot_hash, slot_hash_by_fold
+
+    ids = [0, 7, 543462, 77777700, 123456789012, -5, -(2**63), 2**63 - 1, None]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    rows = df.select("id", slot_hash("id").alias("a"), slot_hash_by_fold("id").alias("b")).collect()
+    for row in rows:
+        if row.id is None:
+            assert row.a is None
+        else:
+            assert row.a == row.b
+    assert [r.a for r in rows if r.id == 543462] == [398203944]
+    more = spark.range(0, 200000, 7).select(
+        (F.col("id") * 7919 - 10**6).alias("id")
+    ).select((slot_hash("id") != slot_hash_by_fold("id")).alias("diff"))
+    assert more.where("diff").count() == 0
