@@ -10,7 +10,7 @@ arrivals writes it, because ids made per micro-batch would repeat.
 ``mode`` says what a malformed line does: ``FAILFAST`` (the default) stops
 the job, ``DROPMALFORMED`` skips the line, and ``PERMISSIVE`` keeps it with
 NULL fields and the raw text in ``_corrupt_record``.  Spark parses only the
-columns a query reads, so a line is judged on those columns: a bad field in
+columns a query reads, so a line is checked on those columns: a bad field in
 a column that no step uses does not drop or fail the line.
 
 Text written here has no quoting of its own and keeps spaces, so a NULL and
