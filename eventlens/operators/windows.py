@@ -121,20 +121,7 @@ def sliding_counts(
         ends = interval_sums(weighted, keys, count_col=count_col)
     elif strategy == "hybrid":
         weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
-        per_key = Window.partitionBy(*keys)
-        covered = F.max("_hi").over(per_key) - F.min("_lo").over(per_key) + 1
-        dense = F.count(F.lit(1)).over(per_key) * F.lit(fanout) > F.lit(DENSE_PANES) * covered
-        flagged = weighted.withColumn("_dense", dense)
-        dense_ends = interval_sums(
-            flagged.where("_dense").drop("_dense"), keys, count_col=count_col
-        )
-        sparse_ends = (
-            flagged.where(~F.col("_dense"))
-            .select(*keys, "_c", F.explode(F.sequence("_lo", "_hi")).alias("_end"))
-            .groupBy(*keys, "_end")
-            .agg(F.sum("_c").alias(count_col))
-        )
-        ends = dense_ends.unionByName(sparse_ends)
+        ends = hybrid_sums(weighted, keys, fanout, count_col)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return ends.select(*keys, end_timestamp(F.col("_end"), slide_us).alias(window_col), count_col)
@@ -172,3 +159,80 @@ def interval_sums(
         .where(F.col(count_col) > 0)
         .select(*keys, "_end", count_col)
     )
+
+
+def hybrid_sums(weighted: DataFrame, keys: Sequence[str], fanout: int, count_col: str = "cnt") -> DataFrame:
+    """Window counts from weighted pane spans, choosing delta or explode per key."""
+    per_key = Window.partitionBy(*keys)
+    covered = F.max("_hi").over(per_key) - F.min("_lo").over(per_key) + 1
+    dense = F.count(F.lit(1)).over(per_key) * F.lit(fanout) > F.lit(DENSE_PANES) * covered
+    flagged = weighted.withColumn("_dense", dense)
+    dense_ends = interval_sums(flagged.where("_dense").drop("_dense"), keys, count_col=count_col)
+    sparse_ends = (
+        flagged.where(~F.col("_dense"))
+        .select(*keys, "_c", F.explode(F.sequence("_lo", "_hi")).alias("_end"))
+        .groupBy(*keys, "_end")
+        .agg(F.sum("_c").alias(count_col))
+    )
+    return dense_ends.unionByName(sparse_ends)
+
+
+def sliding_top_n(
+    df: DataFrame,
+    key: str,
+    n: int,
+    ts: str = "ts",
+    size: str | int = "10 minutes",
+    slide: str | int = "5 seconds",
+    earliest_end: Column | None = None,
+    min_total: int = 5,
+    window_col: str = "window_end",
+    count_col: str = "cnt",
+    rank_col: str = "rank",
+) -> DataFrame:
+    """The ``n`` keys with the most rows per sliding window, ties by key ascending.
+
+    Same result as ranking ``sliding_counts``, without counting the long
+    tail where it cannot matter.  A key with fewer than ``min_total`` rows in
+    all can count at most ``min_total - 1`` in any window.  Counts are first
+    made exactly for the other (hot) keys; a window whose ``n``-th hot count
+    is at least ``min_total`` is settled, since no tail key can reach it.
+    Tail keys are then counted only in the unsettled windows: their panes
+    are expanded and anti-joined with the settled window ends (one row per
+    window, bounded by the time span, not the data) before any shuffle of
+    the counts.  Columns ``window_end, rank, key, cnt``.
+    """
+    from eventlens.operators.ranking import top_n
+
+    lo, hi, slide_us, fanout = sliding_window_ends(ts, size, slide, earliest_end)
+    spans = df.select(key, lo.alias("_lo"), hi.alias("_hi"))
+    if earliest_end is not None:
+        spans = spans.where(F.col("_lo") <= F.col("_hi"))
+    weighted = spans.groupBy(key, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
+    weighted = weighted.withColumn("_total", F.sum("_c").over(Window.partitionBy(key)))
+    hot = weighted.where(F.col("_total") >= min_total).drop("_total")
+    tail = weighted.where(F.col("_total") < min_total).drop("_total")
+    if fanout <= EXPLODE_MAX_FANOUT:
+        hot_ends = (
+            hot.select(key, "_c", F.explode(F.sequence("_lo", "_hi")).alias("_end"))
+            .groupBy(key, "_end")
+            .agg(F.sum("_c").alias(count_col))
+        )
+    else:
+        hot_ends = hybrid_sums(hot, [key], fanout, count_col)
+    order = [F.col(count_col).desc(), F.col(key).asc()]
+    settled = (
+        top_n(hot_ends, ["_end"], n, order, "_rank")
+        .where((F.col("_rank") == n) & (F.col(count_col) >= min_total))
+        .select("_end")
+    )
+    tail_ends = (
+        tail.select(key, "_c", F.explode(F.sequence("_lo", "_hi")).alias("_end"))
+        .join(settled, "_end", "left_anti")
+        .groupBy(key, "_end")
+        .agg(F.sum("_c").alias(count_col))
+    )
+    ranked = top_n(hot_ends.unionByName(tail_ends), ["_end"], n, order, rank_col)
+    return ranked.select(
+        end_timestamp(F.col("_end"), slide_us).alias(window_col), rank_col, key, count_col
+    )

@@ -143,3 +143,19 @@ def test_hybrid_counts_mix_dense_and_sparse_keys(spark):
     explode = sliding_counts(df, ["k"], "ts", "60 seconds", "2 seconds", strategy="explode")
     assert hybrid.count() == explode.count()
     assert hybrid.exceptAll(explode).count() == 0
+
+
+@pytest.mark.parametrize("min_total", [2, 4, 50])
+def test_sliding_top_n_equals_ranking_all_counts(spark, min_total):
+    from eventlens.operators.ranking import top_counts
+    from eventlens.operators.windows import sliding_top_n
+
+    # Three busy keys, a long tail seen once or twice, and ties between them.
+    rows = [(f"hot{k}", t) for k in range(3) for t in range(0, 300, 2 + k)]
+    rows += [(f"tail{i:03d}", (i * 37) % 300) for i in range(60)] + [("tail007", 150), ("a", 10), ("b", 10)]
+    df = spark.createDataFrame(rows, "k string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    got = sliding_top_n(df, "k", 3, "ts", "40 seconds", "4 seconds", min_total=min_total)
+    expected = top_counts(sliding_counts(df, ["k"], "ts", "40 seconds", "4 seconds"), "k", 3)
+    assert got.columns == expected.columns
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
