@@ -90,18 +90,28 @@ def unique_visitors_bitmap(
     size: str = "1 hour",
     seed: int = SLOT_SEED,
     bits: int = SLOT_BITS,
+    method: str = "pairs",
 ) -> DataFrame:
     """Distinct hashed slots of a ``bits``-bit bitmap per window, labelled ``uv``.
 
     Users sharing a slot count once, so the count never exceeds the exact
-    one.  The bitmap is built in 32768-bit chunks that merge across tasks.
+    one.  ``pairs`` (the default) collapses (window, slot) pairs with a
+    map-side partial aggregate and counts them: each task ships 16 bytes per
+    distinct slot it saw.  ``bitmap`` ORs 32768-bit chunk bitmaps instead,
+    4 KB per chunk a task touches, which only pays off when a single task
+    sees thousands of slots per chunk (millions of visitors per window).
     """
     size_us = duration_micros(size)
     events = read_behavior(spark, data_dir).where(F.col("behavior") == "pv").select(
         (F.floor(F.col("epoch_s") * F.lit(1_000_000) / F.lit(size_us)) + 1).alias("_end"),
         slot_hash("user_id", seed, bits).alias("slot"),
     )
-    counts = bitmap_distinct(events, ["_end"], "slot", "cnt")
+    if method == "pairs":
+        counts = events.distinct().groupBy("_end").agg(F.count(F.lit(1)).alias("cnt"))
+    elif method == "bitmap":
+        counts = bitmap_distinct(events, ["_end"], "slot", "cnt")
+    else:
+        raise ValueError(f"unknown method {method!r}")
     return counts.select(
         F.lit("uv").alias("url"), end_timestamp(F.col("_end"), size_us).alias("window_end"), "cnt"
     )

@@ -109,3 +109,13 @@ def test_slot_hash_closed_form_equals_the_fold(spark):
         (F.col("id") * 7919 - 10**6).alias("id")
     ).select((slot_hash("id") != slot_hash_by_fold("id")).alias("diff"))
     assert more.where("diff").count() == 0
+
+
+def test_bitmap_visitors_agree_across_methods(spark):
+    from eventlens.plans import traffic
+    from tests.conftest import scale_dir
+
+    for scale in ("sf0.001", "odd"):
+        pairs = traffic.unique_visitors_bitmap(spark, scale_dir(scale))
+        bitmap = traffic.unique_visitors_bitmap(spark, scale_dir(scale), method="bitmap")
+        assert sorted(pairs.collect()) == sorted(bitmap.collect())
