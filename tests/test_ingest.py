@@ -80,3 +80,22 @@ def test_csv_modes_fail_drop_or_keep_bad_lines(spark, tmp_path):
     with pytest.raises(Exception):
         read_events_csv(spark, str(path), "login_log").collect()
 
+
+
+def test_access_log_lines_parse_in_file_order(spark, tmp_path):
+    from eventlens.sources.files import read_access_log
+    from eventlens.sources.weblog import parse_requests
+
+    path = tmp_path / "access.log"
+    # Made-up log lines: two good requests, a month name and a truncated line.
+    path.write_text(
+        "10.0.0.1 - - 02/02/2026:00:00:01 +0000 GET /catalog/featured\n"
+        "10.0.0.2 - - 02/Feb/2026:00:00:02 +0000 GET /a\n"
+        "10.0.0.3 - - 02/02/2026:00:00:03 +0000 POST /cart\n"
+        "10.0.0.4 - -\n"
+    )
+    lines = read_access_log(spark, str(path))
+    rows = parse_requests(lines).orderBy("seq").collect()
+    assert [r.reason for r in rows] == [None, "time", None, "fields"]
+    assert [r.url for r in rows if r.reason is None] == ["/catalog/featured", "/cart"]
+    assert [r.seq for r in rows] == sorted(r.seq for r in rows)
