@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import packing
+from eventlens.llm import decontaminate, packing
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is made of benchmark passages, and of which items."""
+    found = decontaminate.find(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    )
+    names = F.array_sort(F.array_distinct("matches.item_id"))
+    return decontaminate.contaminated(found).select(
+        "doc_id", "n_words", "n_hit",
+        F.size(names).cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        "contaminated", "matches",
+    )
