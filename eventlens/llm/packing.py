@@ -19,6 +19,7 @@ Rows with unusual content:
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,11 @@ SCHEMA = (
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_CHARS = 40
 
+#: Byte-level vocabularies write each byte as a character: printable ones as
+#: themselves, the others as the characters from 256 on, in order.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -60,6 +66,11 @@ class Encoder:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
+    def letters(self, word: str) -> bytes:
+        """Ids of Latin letters, perhaps after one blank: a single unit to the tokenizer."""
+        symbols = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+
     def part(self, part: str) -> bytes | None:
         """Ids of a part that starts with its white space; None if it can't be encoded alone."""
         found = self.known.get(part, b"")
@@ -69,8 +80,14 @@ class Encoder:
         stem = word.rstrip(".,;:!?%*&$#|")
         if not word or word[0].isspace() or word[-1].isspace():
             found = None
-        elif stem != word and stem.isalpha():
-            found = self.part(part[0] + stem) + self.encode(word[len(stem):])
+        elif stem.isalpha() and max(stem) < "\u0250":
+            if part[0] == " ":
+                found = self.letters(part) if stem == word else self.part(" " + stem)
+            else:
+                found = self.encode(part[0]) + self.letters(stem)
+            if stem != word:
+                tail = word[len(stem):]
+                found += self.known.get(tail) or self.known.setdefault(tail, self.encode(tail))
         else:
             found = self.encode(part)
         if len(part) <= REMEMBERED_CHARS:

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, packing
+from eventlens import session
+from eventlens.llm import (
+    decontaminate,
+    fingerprints,
+    packing,
+    quality,
+    secret_scan,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +51,77 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         "contaminated", "matches",
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, scanned through a new ledger in the shared folder."""
+    ledger = session.job_folder(spark, "secret_ledger", fresh=True) + "/contents"
+    found = secret_scan.scan(table(spark, data_dir, "documents"), ledger)
+    names = F.array(*(F.lit(rule.name) for rule in secret_scan.RULES))
+    spans = F.array_join(
+        F.transform("spans", lambda s: F.concat_ws(":", names[s["rule"]], s["start"], s["end"])), ","
+    )
+    rules = F.transform("spans", lambda s: s["rule"])
+    counts = [
+        (F.size("spans") - F.size(F.array_remove(rules, n))).cast("long").alias(f"n_{rule.name}")
+        for n, rule in enumerate(secret_scan.RULES)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans")
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how they follow an edit.
+
+    The edit replaces the second half of a text by the start of the next
+    document, which shows how a fingerprint tells a revised document from an
+    unrelated one.
+    """
+    texts = table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text")
+    )
+    texts = texts.withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
+    pairs = fingerprints.with_next(texts, ["text", "fingerprint"])
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(
+        F.substring(F.col("text"), F.lit(1), size - half),
+        F.substring(F.col("next_text"), F.lit(1), half),
+    )
+    pairs = pairs.select(
+        "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"),
+        "fingerprint", "next_fingerprint",
+    ).withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    own = F.col("fingerprint")
+    return pairs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of the documents whose labels are never learnt from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, by its nearest labelled examples."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    index = toxicity.fit(documents, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.score(documents, index).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms", "toxic_share", "similarity",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, by how it compresses."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = quality.fit(documents, labels.where(~held_out(F.col("doc_id"))))
+    return quality.score(documents, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
