@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from eventlens import session
 from eventlens.llm import (
+    block_dedup,
     decontaminate,
     fingerprints,
+    jaccard_join,
     packing,
     quality,
     secret_scan,
     toxicity,
+    warc,
 )
 
 
@@ -125,3 +128,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words from earlier ones."""
+    kept = block_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near duplicates that each document belongs to."""
+    return jaccard_join.link(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to new WARC archives in the shared folder and read back."""
+    folder = session.job_folder(spark, "archives", fresh=True)
+    warc.write(table(spark, data_dir, "pages"), folder)
+    return warc.read(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

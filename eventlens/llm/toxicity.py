@@ -134,7 +134,7 @@ def fit(
     label: str = "toxic",
     most_examples: int = 20_000,
     most_terms: int = 4_096,
-    least_share: float = 0.02,
+    least_share: float = 0.04,
     least_precision: float = 0.7,
 ) -> Index:
     """Build the index from at most ``most_examples`` labelled documents.
