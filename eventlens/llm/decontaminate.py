@@ -115,25 +115,30 @@ def _sortable(numbers: np.ndarray) -> np.ndarray:
     return rows.view(f"V{4 * rows.shape[1]}").ravel()
 
 
-def suffix_array(numbers: np.ndarray, left: np.ndarray, items: Items) -> tuple:
+def suffix_array(words: rolling.Words, items: Items) -> tuple[np.ndarray, np.ndarray]:
     """Sorted suffixes of a shard that share their first words with a test suffix.
 
-    ``numbers`` are the shard's words, 0 for words that no item has, and
-    ``left`` the words from each one to the end of its document.  Returns the
-    suffixes' positions and their first words, both in sorted order.
+    Returns the suffixes' positions and their first words, both in sorted order.
     """
-    known = np.concatenate([[0], np.cumsum(numbers > 0)])
-    at = np.flatnonzero(left >= items.shortest)
-    at = at[known[at + items.shortest] - known[at] == items.shortest]
-    lead = min(items.shortest, 4)
-    at = at[np.isin(_joined(numbers[at[:, None] + np.arange(lead)]), items.starts)]
+    size = items.shortest
+    likely = np.zeros(1 << 16, dtype=bool)
+    likely[items.vocabulary & np.uint64(0xFFFF)] = True
+    known = np.zeros(len(words.hashes) + 1, dtype=np.int32)
+    np.cumsum(likely[(words.hashes & np.uint64(0xFFFF)).astype(np.uint16)], out=known[1:])
+    at = np.flatnonzero(known[size:] - known[:-size] == size)
+    left = words.first[np.searchsorted(words.first, at, side="right")] - at
+    at, left = at[left >= size], left[left >= size]
     window = items.windows.shape[1]
-    padded = np.concatenate([numbers, np.zeros(window, dtype=numbers.dtype)])
-    heads = padded[at[:, None] + np.arange(window)]
-    heads[np.arange(window) >= left[at][:, None]] = 0
-    keys = _sortable(heads)
+    reach = at[:, None] + np.arange(window)
+    hashes = words.hashes[np.minimum(reach, len(words.hashes) - 1)]
+    slot = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
+    heads = np.where(items.vocabulary[slot] == hashes, slot + 1, 0)
+    heads[np.arange(window) >= left[:, None]] = 0
+    lead = min(size, 4)
+    shared = (heads[:, :size] > 0).all(axis=1) & np.isin(_joined(heads[:, :lead]), items.starts)
+    keys = _sortable(heads[shared])
     order = np.argsort(keys, kind="stable")
-    return at[order], keys[order]
+    return at[shared][order], keys[order]
 
 
 def search(positions: np.ndarray, keys: np.ndarray, items: Items) -> tuple:
@@ -177,13 +182,11 @@ def search_shard(data: np.ndarray, bounds: np.ndarray, items: Items) -> tuple:
     documents = len(words.counts)
     spans: list[list] = [[] for _ in range(documents)]
     matches: list[list] = [[] for _ in range(documents)]
-    slot = np.minimum(np.searchsorted(items.vocabulary, words.hashes), len(items.vocabulary) - 1)
-    numbers = np.where(items.vocabulary[slot] == words.hashes, slot + 1, 0)
-    positions, keys = suffix_array(numbers, words.left(), items)
+    positions, keys = suffix_array(words, items)
     window, at = search(positions, keys, items) if len(positions) else ([], [])
     if len(at):
         doc = np.repeat(np.arange(documents), words.counts)
-        covered = np.zeros(len(numbers) + 1, dtype=np.int64)
+        covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
         np.add.at(covered, at, 1)
         np.add.at(covered, at + items.sizes[window], -1)
         hit = np.flatnonzero(np.cumsum(covered) > 0)

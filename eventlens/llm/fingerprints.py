@@ -30,6 +30,8 @@ BLANKS = " \t\n\x0b\f\r"
 
 #: Documents whose ids share the quotient by this number are put in order together.
 NEIGHBOURS = 4096
+#: The table of ranges, 16 bytes each, is broadcast up to so many of them.
+BROADCAST_RANGES = 1_000_000
 
 
 def let(value: Column, body) -> Column:
@@ -104,9 +106,11 @@ def likeness(one: Column, other: Column) -> Column:
     )
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(documents: DataFrame, made: dict[str, Column], columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the document with the next smaller id; after the last, the largest.
 
+    ``made`` are columns to compute on the way, once per document.
+
     Documents are put in order within ranges of ids.  The largest document
     below each range is copied into it, so only one small row per range takes
     part in an order over all documents.
@@ -116,6 +120,8 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     below = F.lag("largest").over(Window.orderBy("span"))
     top = F.max("largest").over(Window.partitionBy())
     borders = ranges.select(F.coalesce(below, top).alias("border_id"), F.col("span").alias("_span"))
+    if ranges.count() <= BROADCAST_RANGES:
+        borders = F.broadcast(borders)
     guests = documents.join(borders, documents["doc_id"] == borders["border_id"]).select(
         *documents.columns, "_span", F.lit(True).alias("_guest")
     )
@@ -123,6 +129,7 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     return (
         documents.withColumns({"_span": span, "_guest": F.lit(False)})
         .unionByName(guests)
+        .withColumns(made)
         .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
         .where(~F.col("_guest"))
         .drop("_span", "_guest")

@@ -16,6 +16,7 @@ from eventlens.llm import (
     packing,
     quality,
     secret_scan,
+    suffix_dedup,
     toxicity,
     warc,
 )
@@ -84,8 +85,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text")
     )
-    texts = texts.withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
-    pairs = fingerprints.with_next(texts, ["text", "fingerprint"])
+    made = {"fingerprint": fingerprints.fingerprint(F.col("text"))}
+    pairs = fingerprints.with_next(texts, made, ["text", "fingerprint"])
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(
@@ -148,3 +149,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that came before."""
+    kept = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 22
+#: Blocks small enough for their arrays to stay in the processor's cache.
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 _POWERS = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
