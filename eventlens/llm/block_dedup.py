@@ -80,9 +80,7 @@ def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
 
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id, text, n_words, n_removed``: the text with its kept words joined by one space."""
-    found = repeated_words(documents, window).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("at").alias("at")
-    )
+    found = repeated_words(documents, window).withColumnRenamed("doc_id", "_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +90,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                 for row in range(len(bounds) - 1):
                     packed = batch.column(2)[first + row].as_py()
                     if packed:
-                        at = np.frombuffer(b"".join(packed), dtype=np.int32) + words.first[row]
+                        at = np.frombuffer(packed, dtype=np.int32) + words.first[row]
                         np.add.at(change, at, 1)
                         np.add.at(change, at + window, -1)
                 gone = np.cumsum(change[:-1]) > 0

@@ -7,10 +7,11 @@ The work goes from cheap to exact, and no step loses a link:
    shingles in a partner misses at most as many in the sample.
 2. Documents with equal sets count as one.
 3. Two linked sets share one of their rarest shingles, as many of them as a
-   set may miss plus one.  All sets that share such a shingle are first
-   compared with the smallest id among them only.  A second pass compares the
-   pairs that are still in different components, so a large group of near
-   copies costs its size and not its square.
+   set may miss plus one.  Of the sets that share such a shingle, the one with
+   the smallest id comes first: every set is compared with the smallest of its
+   first ones, then with the others that are still in another component, and at
+   last with all sets of other components.  So a large group of near copies
+   costs its size and not its square.
 4. The order of all shingles is cut into fragments.  Each fragment counts the
    overlap of a pair on its own part of the two sets, and the partial counts
    are summed per pair, so that no task needs a long document's whole set.
@@ -39,6 +40,8 @@ SHINGLE = 5
 FRAGMENT_BITS = 3
 #: Of 256 shingles, so many are in the sample that decides on candidates.
 SAMPLED = 102
+#: Classes of shingles whose parities tell how much two sets differ at least.
+PARITIES = 512
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -58,7 +61,7 @@ def sampled(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, sum, xor, shingles``; the set itself only for candidates."""
+    """``doc_id, n_shingles, sum, xor, parity, shingles``; the last two only for candidates."""
     def marked(data: np.ndarray, bounds: np.ndarray):
         return np.concatenate([sampled(own) for own in shingles(data, bounds)]), None
 
@@ -74,17 +77,19 @@ def shingle_sets(documents: DataFrame, percent: int) -> DataFrame:
                     common = int(repeats.maybe_repeated(part, elsewhere.value).sum())
                     kept = own.view(np.int64) if len(own) and common >= len(part) - missing else None
                     mixed = rolling.mix(own)
+                    odd = np.bincount((own & np.uint64(PARITIES - 1)).astype(int), minlength=PARITIES) & 1
                     rows.append((len(own), int(mixed.sum(dtype=np.uint64).view(np.int64)),
-                                 int(np.bitwise_xor.reduce(mixed).view(np.int64)) if len(own) else 0, kept))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                                 int(np.bitwise_xor.reduce(mixed).view(np.int64)) if len(own) else 0,
+                                 None if kept is None else np.packbits(odd == 1).view(np.int64), kept))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(rows))]
                     + [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["doc_id", "n_shingles", "sum", "xor", "shingles"],
+                    ["doc_id", "n_shingles", "sum", "xor", "parity", "shingles"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, sum long, xor long, shingles array<long>"
+        run, "doc_id long, n_shingles long, sum long, xor long, parity array<long>, shingles array<long>"
     )
 
 
@@ -105,6 +110,15 @@ def may_link(one: Column, other: Column, percent: int) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
 
+def may_be_alike(size: Column, parity: tuple[Column, Column], percent: int) -> Column:
+    """Whether sets of this size in all can be alike, given the parities in which they differ.
+
+    Every class of shingles with a different parity holds one that only one set has.
+    """
+    differ = sum(F.bit_count(parity[0][n].bitwiseXOR(parity[1][n])) for n in range(PARITIES // 64))
+    return size * (100 - percent) >= differ * (100 + percent)
+
+
 def linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are alike enough, by overlaps counted per fragment."""
     one = fragments.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "fragment",
@@ -118,6 +132,14 @@ def linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.where(F.col("n") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("n")) * percent).select("a", "b")
 
 
+def labelled(pairs: DataFrame, labels: DataFrame, side: str) -> DataFrame:
+    """Add ``label_<side>``: the component of one side of each pair, which may be its own."""
+    names = labels.select(F.col("node").alias(side), F.col("label").alias("_label"))
+    return pairs.join(names, side, "left").withColumn(
+        f"label_{side}", F.coalesce("_label", side)
+    ).drop("_label")
+
+
 def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to."""
     rows = stored(shingle_sets(documents, percent), "shingle_sets")
@@ -126,7 +148,7 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = stored(candidates.groupBy(*same).agg(F.min("doc_id").alias("id")), "shingle_classes")
     sets = stored(
         candidates.join(classes.select("id"), F.col("doc_id") == F.col("id"))
-        .select("id", F.col("n_shingles").alias("size"), "shingles"),
+        .select("id", F.col("n_shingles").alias("size"), "parity", "shingles"),
         "distinct_sets",
     )
     fragments = sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))).alias("fragment"), "shingles").select(
@@ -136,10 +158,16 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     rare = stored(rare_shingles(sets, percent), "rare_shingles")
 
     first = rare.groupBy("shingle").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = rare.join(first, "shingle").where(
-        (F.col("id") != F.col("first.id")) & may_link(F.col("size"), F.col("first.size"), percent)
-    ).select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(linked(pairs, fragments, percent), "set_links")
+    pairs = stored(
+        rare.join(first, "shingle").where(
+            (F.col("id") != F.col("first.id")) & may_link(F.col("size"), F.col("first.size"), percent)
+        ).select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(),
+        "first_pairs",
+    )
+    links = stored(linked(pairs.groupBy("b").agg(F.min("a").alias("a")), fragments, percent), "set_links")
+    labels = connected(links)
+    apart = labelled(labelled(pairs, labels, "a"), labels, "b").where("label_a != label_b").select("a", "b")
+    links = stored(links.union(linked(apart, fragments, percent)), "set_links")
     labels = connected(links)
 
     known = rare.join(labels, F.col("id") == F.col("node"), "left").select(
@@ -148,14 +176,16 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     groups = known.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels")
     ).where("labels > 1")
-    split = known.join(groups, "shingle")
+    split = known.join(groups, "shingle").join(sets.select("id", "parity"), "id")
     outside = split.where("label != largest").select(
-        "shingle", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("label_a")
+        "shingle", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("label_a"),
+        F.col("parity").alias("parity_a"),
     )
-    others = split.select("shingle", F.col("id").alias("b"), "size", "label", "largest")
+    others = split.select("shingle", F.col("id").alias("b"), "size", "label", "largest", "parity")
     left = outside.join(others, "shingle").where(
         (F.col("label") != F.col("label_a")) & may_link(F.col("size"), F.col("size_a"), percent)
         & ((F.col("a") < F.col("b")) | (F.col("label") == F.col("largest")))
+        & may_be_alike(F.col("size") + F.col("size_a"), (F.col("parity"), F.col("parity_a")), percent)
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     labels = connected(links.union(linked(left, fragments, percent)))
 

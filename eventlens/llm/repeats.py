@@ -101,76 +101,89 @@ def maybe_repeated(found: np.ndarray, bits_set: np.ndarray) -> np.ndarray:
     return (bits_set[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
 
+def later(found: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For rows sorted by hash, then document: whether a row isn't in its hash's first document."""
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = found[1:] != found[:-1]
+    return docs != docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+
+
+def packed(part: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+    """``(part, bytes of each column)`` for each part that has rows."""
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    cuts = np.append(starts, len(order)).tolist()
+    columns = [column[order] for column in columns]
+    return [
+        (number, *(column[a:b].tobytes() for column in columns))
+        for number, a, b in zip(parts.tolist(), cuts[:-1], cuts[1:], strict=True)
+    ]
+
+
+def unpacked(rows: list[tuple], *kinds: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(row[k] for row in rows), dtype=kind) for k, kind in enumerate(kinds)]
+
+
 def in_earlier_documents(documents: DataFrame, located: Located) -> DataFrame:
     """``doc_id, at``: positions whose hash also occurs in a document with a smaller id.
 
-    ``at`` packs them as 32-bit integers; a document can have several rows.
+    ``at`` packs them as 32-bit integers.  Hashes go to the task of their
+    range, and what is found there to the task of the document, always in
+    packed arrays, so that the rows exchanged don't multiply with the tasks.
     """
     partitions, part_bits = ranges(documents)
-    schema = "part int, doc_id long, at binary, hashes binary, docs binary"
+    parts = 1 << part_bits
+    schema = "part int, docs binary, at binary, hashes binary"
 
-    def later(found: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """For rows sorted by hash, then document: not in the hash's first document."""
-        new = np.ones(len(found), dtype=bool)
-        new[1:] = found[1:] != found[:-1]
-        return docs != docs[np.flatnonzero(new)][np.cumsum(new) - 1]
-
-    def per_document(docs: np.ndarray, at: np.ndarray) -> tuple[list, list]:
-        order = np.argsort(docs, kind="stable")
-        own, starts = np.unique(docs[order], return_index=True)
-        packed = at[order].astype(np.int32)
-        return own.tolist(), [p.tobytes() for p in np.split(packed, starts[1:])] if len(own) else []
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "docs", "at", "hashes"]
+        )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, bounds in rolling.text_blocks(batch.column(1)):
                 owner, at, found = located(data, bounds)
-                docs = ids[first + owner]
+                docs, at = ids[first + owner], at.astype(np.int32)
                 order = np.lexsort((docs, found))
                 docs, at, found = docs[order], at[order], found[order]
-                settled = later(found, docs)
-                own, packed = per_document(docs[settled], at[settled])
-                docs, at, found = docs[~settled], at[~settled], found[~settled]
-                cuts = np.append(np.searchsorted(found, edges), len(found))
-                full = np.flatnonzero(np.diff(cuts))
-                pieces = [slice(cuts[p], cuts[p + 1]) for p in full]
-                none = [None] * len(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([d % (1 << part_bits) for d in own] + full.tolist(), pa.int32()),
-                     pa.array(own + [None] * len(full), pa.int64()),
-                     pa.array(packed + [at[p].astype(np.int32).tobytes() for p in pieces], pa.binary()),
-                     pa.array(none + [found[p].tobytes() for p in pieces], pa.binary()),
-                     pa.array(none + [docs[p].tobytes() for p in pieces], pa.binary())],
-                    ["part", "doc_id", "at", "hashes", "docs"],
-                )
+                known = later(found, docs)
+                rows = [(*row, None) for row in packed(docs[known] % parts, docs[known], at[known])]
+                docs, at, found = docs[~known], at[~known], found[~known]
+                yield batch_of(rows + packed((found >> np.uint64(64 - part_bits)).astype(int), docs, at, found))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = defaultdict(list)
-
-        def rows(own: list, packed: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "at"]
-            )
-
+        asked, known = defaultdict(list), []
         for batch in batches:
-            done = batch.filter(batch.column(3).is_null())
-            yield rows(done.column(1), done.column(2))
-            for row in batch.filter(batch.column(3).is_valid()).to_pylist():
-                parts[row["part"]].append((row["hashes"], row["docs"], row["at"]))
-        while parts:
-            _, own = parts.popitem()
-            found, docs, at = (
-                np.frombuffer(b"".join(r[k] for r in own), dtype=kind)
-                for k, kind in enumerate((np.uint64, np.int64, np.int32))
-            )
+            for part, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if row[2] is None:
+                    known.append(tuple(row[:2]))
+                else:
+                    asked[part].append(row)
+        while asked:
+            docs, at, found = unpacked(asked.popitem()[1], np.int64, np.int32, np.uint64)
             order = np.lexsort((docs, found))
             repeat = order[later(found[order], docs[order])]
-            yield rows(*per_document(docs[repeat], at[repeat]))
+            known.append((docs[repeat].tobytes(), at[repeat].tobytes()))
+        docs, at = unpacked(known, np.int64, np.int32)
+        yield batch_of([(*row, None) for row in packed(docs % parts, docs, at)])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = defaultdict(list)
+        for batch in batches:
+            for part, docs, at in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
+                own[part].append((docs, at))
+        while own:
+            docs, at = unpacked(own.popitem()[1], np.int64, np.int32)
+            rows = packed(docs, at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
+                ["doc_id", "at"],
+            )
 
     sent = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return (
-        sent.mapInArrow(send, schema).repartition(partitions, "part")
-        .mapInArrow(gather, "doc_id long, at binary")
-    )
+    found = sent.mapInArrow(send, schema).repartition(partitions, "part").mapInArrow(gather, schema)
+    return found.repartition(partitions, "part").mapInArrow(merge, "doc_id long, at binary")
