@@ -32,7 +32,7 @@ def not_static_asset(
 
     ``/a.js?v=3``, ``/a.JS``, ``/a.json`` and ``/a.css.map`` are kept.
     """
-    pattern = r"\.(" + "|".join(extensions) + r")$"
+    pattern = r"\.(" + "|".join(extensions) + r")\z"
     return ~F.coalesce(F.col(url_col).rlike(pattern), F.lit(False))
 
 

@@ -168,7 +168,11 @@ def receipt_lag_by_channel(spark: SparkSession, data_dir: str, near: str = "5 se
     per_tx = rec_stats.join(pay_stats, "tx_id").select(
         "pay_channel",
         (F.col("n_p") * F.col("n_r")).alias("pairs"),
-        (F.col("n_p") * F.col("sum_r") - F.col("n_r") * F.col("sum_p")).alias("lag_sum"),
+        # Counted from the first payment, so that a busy id does not overflow.
+        (
+            F.col("n_p") * (F.col("sum_r") - F.col("n_r") * F.col("min_p"))
+            - F.col("n_r") * (F.col("sum_p") - F.col("n_p") * F.col("min_p"))
+        ).alias("lag_sum"),
         (F.col("min_r") - F.col("max_p")).alias("min_lag"),
         (F.col("max_r") - F.col("min_p")).alias("max_lag"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import event_time_seconds
 
 CSV_FIELDS = ("user_id", "item_id", "category_id", "behavior", "epoch_s")
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def encode_behavior(events: DataFrame) -> Column:
