@@ -70,29 +70,23 @@ COUNTER = StructType([StructField("clicks", LongType()), StructField("last_seq",
 
 
 def capped_clicks(
-    clicks: DataFrame, cap: int = 100, utc_offset_hours: int = 8, delay: str = WATERMARK_DELAY
+    clicks: DataFrame, cap: int = 100, utc_offset_hours: int = 8
 ) -> DataFrame:
     """Every click with ``passed``: whether it is among the first ``cap`` of its day.
 
     The counter is kept per (user, ad, local day) and clicks are counted in
     arrival (``seq``) order; a copy (``seq`` not above the last counted) is
-    skipped.  Each click is emitted in the micro-batch it arrives in.  A
-    day's counter is dropped by a timer once the watermark passes the end of
-    that local day, which is the daily reset: later clicks of the day would
-    be behind the watermark.
+    skipped.  Each click is emitted in the micro-batch it arrives in, however
+    late it is, so the counters (two numbers each) are kept for good.
     """
     offset = utc_offset_hours * 3600
     day = F.floor((F.col("epoch_s") + F.lit(offset)) / F.lit(SECONDS_PER_DAY))
     timed = clicks.select(
         "seq", "user_id", "ad_id", "province", "city", "epoch_s",
         day.alias("local_day"),
-        F.timestamp_seconds("epoch_s").alias("ts"),
-    ).withWatermark("ts", delay)
+    )
 
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         clicks_so_far, last_seq = state.get if state.exists else (0, None)
         rows = pd.concat(list(batches)).sort_values("seq")
         if last_seq is not None:
@@ -103,12 +97,10 @@ def capped_clicks(
         out["passed"] = position <= cap
         if len(rows):
             state.update((int(clicks_so_far + len(rows)), int(rows["seq"].iloc[-1])))
-        day_end_ms = (int(key[2]) + 1) * SECONDS_PER_DAY * 1000 - offset * 1000
-        state.setTimeoutTimestamp(max(day_end_ms, state.getCurrentWatermarkMs() + 1))
         yield out
 
     return timed.groupBy("user_id", "ad_id", "local_day").applyInPandasWithState(
-        count, CAPPED, COUNTER, "append", GroupStateTimeout.EventTimeTimeout
+        count, CAPPED, COUNTER, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -128,7 +120,6 @@ def ad_click_cap_stream(
     checkpoint: str,
     cap: int = 100,
     utc_offset_hours: int = 8,
-    delay: str = WATERMARK_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Passed clicks to ``{path}/passed`` and one warning per blocked click to ``{path}/blacklist``."""
@@ -142,7 +133,7 @@ def ad_click_cap_stream(
         blacklist.write(blocked, batch_id)
         batch.unpersist()
 
-    capped = capped_clicks(clicks, cap, utc_offset_hours, delay)
+    capped = capped_clicks(clicks, cap, utc_offset_hours)
     return start_batches(capped, handle, checkpoint, trigger=trigger)
 
 
@@ -181,7 +172,7 @@ def ad_clicks_by_province_stream(
         )
         batch.unpersist()
 
-    capped = capped_clicks(clicks, cap, utc_offset_hours, delay)
+    capped = capped_clicks(clicks, cap, utc_offset_hours)
     return start_batches(capped, handle, checkpoint, trigger=trigger)
 
 

@@ -15,9 +15,10 @@ from pyspark.sql.types import (
 )
 
 from eventlens.sources.feed import malformed_records, parsed_events
-from eventlens.streaming.core import BatchTable, arrivals, start_batches
+from eventlens.streaming.core import BatchTable, start_batches
 
 TOPIC_KEY = ["topic", "partition_no", "msg_offset"]
+POSITION = ["partition_no", "msg_offset"]
 
 EVENTS = StructType(
     [
@@ -45,32 +46,31 @@ def feed_ingest_stream(
     records: DataFrame,
     path: str,
     checkpoint: str,
-    redelivery_window: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Parse topic records into ``{path}/events`` and quarantine the rest in ``{path}/rejects``.
 
     The query's checkpoint holds the topic offsets it has committed, so a
     restart resumes after the last committed micro-batch, and a replayed
-    micro-batch rewrites its own output folder.  A record redelivered at the
-    same position within ``redelivery_window`` of broker time counts once.
+    micro-batch rewrites its own output folder.  No record is too late, however
+    far its partition lags.  A record redelivered in a later micro-batch is
+    stored again, and the readers below return each position once.
     """
     events = BatchTable(f"{path}/events", EVENTS)
     rejects = BatchTable(f"{path}/rejects", REJECTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.dropDuplicates(TOPIC_KEY).persist()
         events.write(parsed_events(batch), batch_id)
         rejects.write(malformed_records(batch), batch_id)
         batch.unpersist()
 
-    once = arrivals(records, "broker_ts", redelivery_window, TOPIC_KEY)
-    return start_batches(once, handle, checkpoint, trigger=trigger)
+    return start_batches(records, handle, checkpoint, trigger=trigger)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return BatchTable(f"{path}/events", EVENTS).rows(spark)
+    return BatchTable(f"{path}/events", EVENTS).rows(spark).dropDuplicates(POSITION)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return BatchTable(f"{path}/rejects", REJECTS).rows(spark)
+    return BatchTable(f"{path}/rejects", REJECTS).rows(spark).dropDuplicates(POSITION)

@@ -111,7 +111,6 @@ def hot_items_feed_stream(
     size: str = "1 hour",
     slide: str = "5 minutes",
     delay: str = WATERMARK_DELAY,
-    quarantine_delay: str = "1 hour",
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Hot items from topic records of CSV behaviour events, plus the quarantine.
@@ -120,7 +119,7 @@ def hot_items_feed_stream(
     stream to them); its progress through the topic is the query's stored
     offsets.  A redelivered position counts once.  Two queries run on the
     same records: the ranking, and the quarantine of payloads that do not
-    parse (deduplicated on the broker time's watermark).
+    parse.  It remembers their positions for good, so none is too late.
     """
     decoded = records.withColumn("_event", decode_behavior(F.col("payload")))
     events = decoded.where(F.col("_event").isNotNull()).select(
@@ -139,7 +138,7 @@ def hot_items_feed_stream(
     )
     malformed = decoded.where(F.col("_event").isNull()).select(*QUARANTINE.fieldNames())
     quarantine = start_files(
-        arrivals(malformed, "broker_ts", quarantine_delay, TOPIC_KEY),
+        malformed.dropDuplicates(TOPIC_KEY),
         quarantine_path,
         f"{checkpoint}/quarantine",
         trigger=trigger,

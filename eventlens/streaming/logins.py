@@ -46,43 +46,39 @@ LAST_EVENT = StructType(
 BUFFER = StructType([StructField("events", StringType())])
 
 
-def _timed(logins: DataFrame, delay: str) -> DataFrame:
-    return (
-        logins.select(
-            "user_id",
-            "seq",
-            "epoch_s",
-            F.coalesce(F.col("login_state") == "fail", F.lit(False)).cast("long").alias("failed"),
-            F.timestamp_seconds("epoch_s").alias("ts"),
-        )
-        .withWatermark("ts", delay)
+def _events(logins: DataFrame) -> DataFrame:
+    return logins.select(
+        "user_id",
+        "seq",
+        "epoch_s",
+        F.coalesce(F.col("login_state") == "fail", F.lit(False)).cast("long").alias("failed"),
+        F.timestamp_seconds("epoch_s").alias("ts"),
     )
 
 
+def _timed(logins: DataFrame, delay: str) -> DataFrame:
+    return _events(logins).withWatermark("ts", delay)
+
+
 def login_fail_stream(
     logins: DataFrame,
     path: str,
     checkpoint: str,
     within: str = "2 seconds",
-    delay: str = "10 minutes",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Warn when a failure follows the user's previous arrival, also a failure, closely.
 
     Events are taken in arrival (``seq``) order per user; the state is the
     user's last event.  A copy or an older arrival (``seq`` not above the
-    last one) is skipped.  The state expires once the watermark is more than
-    ``within`` past the last event: any later event close enough to pair
-    with it would be behind the watermark, so nothing changes.  Output
+    last one) is skipped.  No event is too late, so a user's last event is
+    kept for good.  Output
     ``user_id, first_fail_time, last_fail_time, warning_msg, seq``.
     """
     limit = duration_seconds(within)
     message = f"login fail 2 times in {limit}s"
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         last = state.get if state.exists else None
         rows = pd.concat(list(batches)).sort_values("seq")
         out = []
@@ -93,12 +89,11 @@ def login_fail_stream(
                 out.append((key[0], last[1], epoch_s, message, seq))
             last = (int(seq), int(epoch_s), int(failed))
         state.update(last)
-        state.setTimeoutTimestamp(max((last[1] + limit) * 1000, state.getCurrentWatermarkMs()) + 1)
         if out:
             yield pd.DataFrame(out, columns=PAIR_WARNING.fieldNames())
 
-    warnings = _timed(logins, delay).groupBy("user_id").applyInPandasWithState(
-        step, PAIR_WARNING, LAST_EVENT, "append", GroupStateTimeout.EventTimeTimeout
+    warnings = _events(logins).groupBy("user_id").applyInPandasWithState(
+        step, PAIR_WARNING, LAST_EVENT, "append", GroupStateTimeout.NoTimeout
     )
     return start_files(warnings, path, checkpoint, trigger=trigger)
 

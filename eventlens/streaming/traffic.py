@@ -89,13 +89,15 @@ def visitor_slots(
 
     The watermark is stamped on the window start, which is part of the
     dedupe key, so the set of seen slots of a window is dropped once the
-    watermark has passed it.
+    watermark has passed it.  A view is up to ``size`` after its window's
+    start, so that much is added to the ``delay`` allowed.
     """
+    behind = (duration_micros(delay) + duration_micros(size)) // 1_000_000
     views = behavior.where(is_exactly("behavior", "pv")).select(
         F.window(event_time_seconds("epoch_s"), size).start.alias("window_start"),
         slot_hash("user_id", seed, bits).alias("slot"),
     )
-    return views.withWatermark("window_start", delay).dropDuplicates(["window_start", "slot"])
+    return views.withWatermark("window_start", f"{behind} seconds").dropDuplicates(["window_start", "slot"])
 
 
 def unique_visitors_bitmap_stream(
