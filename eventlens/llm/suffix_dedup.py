@@ -129,37 +129,76 @@ def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarr
     return np.searchsorted(bounds, at, side="right") - 1, at, grams[at]
 
 
-def repeated_in_group(places: list[tuple], window: int) -> Iterator[tuple[int, int, int]]:
-    """``(doc_id, start, end)`` of repeated bytes near one anchor.
+class Spans(defaultdict):
+    """Covered stretches per document; those that touch the last one added extend it."""
 
-    ``places`` are ``(doc_id, anchor start, bytes before it, bytes around it)``.
-    """
-    places.sort()
-    first: dict[tuple, tuple] = {}
-    for place in places:
-        doc_id, at, lead, around = place
-        if (lead, around) in first:
-            if len(around) >= window:
-                yield doc_id, at - lead, at - lead + len(around)
+    def __init__(self) -> None:
+        super().__init__(list)
+
+    def cover(self, doc_id: int, start: int, end: int) -> None:
+        own = self[doc_id]
+        if own and own[-1][0] <= start <= own[-1][1]:
+            own[-1][1] = max(own[-1][1], end)
         else:
-            first[lead, around] = place
-    if len(first) < 2:
+            own.append([start, end])
+
+    def packed(self) -> list[tuple[int, bytes]]:
+        return [(doc_id, np.array(own, dtype=np.int32).tobytes()) for doc_id, own in self.items()]
+
+
+def shared_stretches(places: list[tuple], window: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """``(anchor, doc_id, start, bytes)``: of each place, what lies between its repeated strings.
+
+    ``places`` are ``(anchor, doc_id, start, bytes)``.  Strings are compared by
+    hash, which only leaves out bytes that can't be repeated.
+    """
+    bounds = np.cumsum([0, *(len(place[3]) for place in places)])
+    data = np.frombuffer(b"".join(place[3] for place in places), dtype=np.uint8)
+    hashes = rolling.windows(rolling.BYTE_VALUES[data], window)
+    owner = np.repeat(np.arange(len(places)), np.diff(bounds))[:len(hashes)]
+    whole = np.flatnonzero(np.arange(len(hashes)) + window <= bounds[owner + 1])
+    anchor = np.array([place[0] for place in places], dtype=np.int64).view(np.uint64)
+    found = hashes[whole] ^ anchor[owner[whole]]
+    order = np.argsort(found)
+    same = found[order[1:]] == found[order[:-1]]
+    twice = np.zeros(len(whole), dtype=bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    at = whole[twice]
+    if not len(at):
         return
-    text = b"".join(place[3] for place in first.values())
+    owners, first = np.unique(owner[at], return_index=True)
+    last = np.append(first[1:], len(at)) - 1
+    for number, low, high in zip(owners.tolist(), at[first].tolist(), at[last].tolist(), strict=True):
+        anchor, doc_id, start, around = places[number]
+        low, high = low - int(bounds[number]), high - int(bounds[number]) + window
+        yield anchor, doc_id, start + low, around[low:high]
+
+
+def repeated_strings(places: list[tuple], window: int, found: Spans) -> None:
+    """Cover the repeated strings of places that share an anchor and are not all equal."""
+    first: dict[tuple, tuple] = {}
+    for anchor, doc_id, start, piece in sorted(shared_stretches(places, window)):
+        origin = first.setdefault((anchor, piece), (doc_id, start))
+        if origin != (doc_id, start):
+            found.cover(doc_id, start, start + len(piece))
+    several = Counter(anchor for anchor, _ in first)
+    pieces = [(piece, *origin) for (anchor, piece), origin in first.items() if several[anchor] > 1]
+    text = b"".join(piece for piece, _, _ in pieces)
     origin = []
-    for doc_id, at, lead, around in first.values():
-        origin += [(doc_id, at - lead + n) if len(around) - n >= window else None for n in range(len(around))]
+    for piece, doc_id, start in pieces:
+        origin += [(doc_id, start + n) if len(piece) - n >= window else None for n in range(len(piece))]
     same: set[tuple[int, int]] = set()
     last = b""
-    for start in [*suffix_array(text), -1]:
-        if start >= 0 and origin[start] is None:
+    for place in [*suffix_array(text), -1]:
+        if place >= 0 and origin[place] is None:
             continue
-        string = text[start:start + window] if start >= 0 else b""
+        string = text[place:place + window] if place >= 0 else b""
         if string != last:
-            yield from ((doc_id, at, at + window) for doc_id, at in sorted(same)[1:])
+            for doc_id, at in sorted(same)[1:]:
+                found.cover(doc_id, at, at + window)
             same, last = set(), string
-        if start >= 0:
-            same.add(origin[start])  # anchors close together share places
+        if place >= 0:
+            same.add(origin[place])  # anchors close together share places
 
 
 def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
@@ -169,52 +208,79 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
 
     twice = repeats.repeated(documents, marked)
 
+    names = ["anchor", "doc_id", "at", "lead", "around"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places of anchors, and with a lead of -1 the spans that this block of texts settles."""
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, bounds in rolling.text_blocks(batch.column(1)):
                 owner, at, hashes = anchors(data, bounds, window)
                 kept = np.flatnonzero(repeats.maybe_repeated(hashes, twice.value))
+                kept = kept[np.lexsort((at[kept], ids[first + owner[kept]]))]
                 owner, at, hashes = owner[kept], at[kept], hashes[kept]
                 low = np.maximum(at - window + ANCHOR, bounds[owner])
                 high = np.minimum(at + window, bounds[owner + 1])
                 raw = data.tobytes()
+                seen: dict[tuple, tuple] = {}
+                settled = Spans()
+                rows = []
+                columns = (hashes.view(np.int64), ids[first + owner], at - bounds[owner], at - low, low, high)
+                for anchor, doc_id, place, lead, a, b in zip(*(c.tolist() for c in columns), strict=True):
+                    around = raw[a:b]
+                    origin = seen.setdefault((lead, around), (doc_id, place))
+                    if origin == (doc_id, place):
+                        rows.append((anchor, doc_id, place, lead, around))
+                    else:
+                        settled.cover(doc_id, place - lead, place - lead + b - a)
+                rows += [(doc_id, doc_id, 0, -1, spans) for doc_id, spans in settled.packed()]
+                columns = zip(*rows, strict=True) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array([ids[first + o] for o in owner], pa.int64()),
-                     pa.array(at - bounds[owner], pa.int64()), pa.array(at - low, pa.int64()),
-                     pa.array([raw[a:b] for a, b in zip(low, high, strict=True)], pa.binary())],
-                    ["anchor", "doc_id", "at", "lead", "around"],
+                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names
                 )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, places = None, []
-        found: dict[int, list] = defaultdict(list)
+        group, places, unlike, size = None, [], [], 0
+        found = Spans()
 
-        def rows() -> pa.RecordBatch:
-            packed = [np.array(own, dtype=np.int32).tobytes() for own in found.values()]
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "spans"]
+        def rows(own: list[tuple[int, bytes]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in own], pa.int64()), pa.array([r[1] for r in own], pa.binary())],
+                ["doc_id", "spans"],
             )
-            found.clear()
-            return out
 
         def settle() -> None:
-            for doc_id, start, end in repeated_in_group(places, window):
-                own = found[doc_id]
-                if own and own[-1][0] <= start <= own[-1][1]:
-                    own[-1][1] = max(own[-1][1], end)
-                else:
-                    own.append([start, end])
+            """Cover what equals an earlier place as a whole, and keep the places that differ."""
+            nonlocal size
+            first: dict[tuple, tuple] = {}
+            for doc_id, at, lead, around in sorted(places):
+                origin = first.setdefault((lead, around), (doc_id, at))
+                if origin != (doc_id, at):
+                    found.cover(doc_id, at - lead, at - lead + len(around))
+            if len(first) > 1:
+                for (lead, around), (doc_id, at) in first.items():
+                    unlike.append((group, doc_id, at - lead, around))
+                    size += len(around)
 
         for batch in batches:
+            settled = []
             for anchor, *place in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if place[2] < 0:
+                    settled.append((place[0], place[3]))
+                    continue
                 if anchor != group:
                     settle()
                     group, places = anchor, []
+                    if size > rolling.BLOCK_BYTES:
+                        repeated_strings(unlike, window, found)
+                        unlike, size = [], 0
                 places.append(tuple(place))
-            yield rows()
+            yield rows(settled + found.packed())
+            found.clear()
         settle()
-        yield rows()
+        repeated_strings(unlike, window, found)
+        yield rows(found.packed())
 
     sent = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
         send, "anchor long, doc_id long, at long, lead long, around binary"
