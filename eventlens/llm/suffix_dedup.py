@@ -11,7 +11,8 @@ Only places that may be repeated are sorted.  Each string of 100 bytes has an
 anchor, its 32 bytes with the smallest hash, and equal strings have equal
 anchors.  Anchors that occur twice are sent, with the bytes around them, to the
 task of their hash.  Where all these bytes are equal the later ones are
-repeated as a whole; the different ones of an anchor share a suffix array.
+repeated as a whole, which each block of texts settles before it sends them.
+The different ones are cut to what may be repeated and share a suffix array.
 
 Earlier means a smaller id, or an earlier place in the same document.  Rows
 with unusual content:
