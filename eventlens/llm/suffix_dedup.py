@@ -12,7 +12,8 @@ anchor, its 32 bytes with the smallest hash, and equal strings have equal
 anchors.  Anchors that occur twice are sent, with the bytes around them, to the
 task of their hash.  Where all these bytes are equal the later ones are
 repeated as a whole, which each block of texts settles before it sends them.
-The different ones are cut to what may be repeated and share a suffix array.
+The different ones are cut to what may be repeated, laid side by side at their
+anchor, and share a suffix array over the stretches in which they agree.
 
 Earlier means a smaller id, or an earlier place in the same document.  Rows
 with unusual content:
@@ -25,7 +26,7 @@ with unusual content:
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from eventlens.llm import repeats, rolling
 ANCHOR = 32
 
 
-def suffix_array(text: bytes) -> list[int]:
+def suffix_array(text: Sequence[int]) -> list[int]:
     """Start positions of the suffixes of ``text`` in ascending order."""
     size = len(text)
     symbols = sorted(set(text))
@@ -147,14 +148,15 @@ class Spans(defaultdict):
         return [(doc_id, np.array(own, dtype=np.int32).tobytes()) for doc_id, own in self.items()]
 
 
-def shared_stretches(places: list[tuple], window: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """``(anchor, doc_id, start, bytes)``: of each place, what lies between its repeated strings.
+def shared_stretches(places: list[tuple], window: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Cut each place to what lies between the first and last string it may share.
 
-    ``places`` are ``(anchor, doc_id, start, bytes)``.  Strings are compared by
-    hash, which only leaves out bytes that can't be repeated.
+    ``places`` are ``(anchor, doc_id, start, lead, bytes)``, with the anchor
+    ``lead`` bytes after the start.  Strings are compared by hash, which only
+    leaves out bytes that can't be repeated.
     """
-    bounds = np.cumsum([0, *(len(place[3]) for place in places)])
-    data = np.frombuffer(b"".join(place[3] for place in places), dtype=np.uint8)
+    bounds = np.cumsum([0, *(len(place[4]) for place in places)])
+    data = np.frombuffer(b"".join(place[4] for place in places), dtype=np.uint8)
     hashes = rolling.windows(rolling.BYTE_VALUES[data], window)
     owner = np.repeat(np.arange(len(places)), np.diff(bounds))[:len(hashes)]
     whole = np.flatnonzero(np.arange(len(hashes)) + window <= bounds[owner + 1])
@@ -170,36 +172,119 @@ def shared_stretches(places: list[tuple], window: int) -> Iterator[tuple[int, in
     owners, first = np.unique(owner[at], return_index=True)
     last = np.append(first[1:], len(at)) - 1
     for number, low, high in zip(owners.tolist(), at[first].tolist(), at[last].tolist(), strict=True):
-        anchor, doc_id, start, around = places[number]
+        anchor, doc_id, start, lead, around = places[number]
         low, high = low - int(bounds[number]), high - int(bounds[number]) + window
-        yield anchor, doc_id, start + low, around[low:high]
+        yield anchor, doc_id, start + low, lead - low, around[low:high]
+
+
+def aligned(pieces: list[tuple], window: int) -> np.ndarray:
+    """One row per byte position relative to the anchor, one column per piece; 0 is no byte."""
+    reach = window - ANCHOR
+    table = np.zeros((len(pieces), reach + window), dtype=np.int64)
+    sizes = np.array([len(piece[4]) for piece in pieces])
+    begins = reach - np.array([piece[3] for piece in pieces])
+    row = np.repeat(np.arange(len(pieces)), sizes)
+    column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - begins, sizes)
+    table[row, column] = np.frombuffer(b"".join(piece[4] for piece in pieces), dtype=np.uint8) + np.int64(1)
+    return np.ascontiguousarray(table.T)
+
+
+def run_starts(table: np.ndarray, group: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each position and group, whether a new symbol begins there.
+
+    Neighbouring positions share a symbol where the pieces of the group that
+    agree in one are those that agree in the other.
+    """
+    def kinds(values: np.ndarray) -> np.ndarray:
+        keys = np.sort(group << 20 | values, axis=1)
+        new = np.ones(keys.shape, dtype=np.int64)
+        new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+        return np.add.reduceat(new, first, axis=1)
+
+    single, double = kinds(table), kinds(table[:-1] << 10 | table[1:])
+    starts = np.ones(single.shape, dtype=bool)
+    starts[1:] = (double != single[:-1]) | (double != single[1:])
+    return starts
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """How many symbols each suffix shares with the one before it in the order, up to ``most``."""
+    shared = np.zeros(len(order), dtype=np.int64)
+    padded = np.append(text, np.full(most, -1))
+    active = np.arange(1, len(order))
+    for length in range(most):
+        left, right = padded[order[active - 1] + length], padded[order[active] + length]
+        active = active[(left == right) & (left >= 0)]
+        if not len(active):
+            break
+        shared[active] = length + 1
+    return shared
 
 
 def repeated_strings(places: list[tuple], window: int, found: Spans) -> None:
-    """Cover the repeated strings of places that share an anchor and are not all equal."""
+    """Cover the repeated strings of places that share an anchor and are not all equal.
+
+    Equal strings lie at the same distance from their anchor, so pieces are
+    compared position by position.  Stretches in which the same pieces agree
+    become one symbol each, which leaves the suffix array few symbols to sort.
+    """
     first: dict[tuple, tuple] = {}
-    for anchor, doc_id, start, piece in sorted(shared_stretches(places, window)):
-        origin = first.setdefault((anchor, piece), (doc_id, start))
+    for anchor, doc_id, start, lead, piece in sorted(shared_stretches(places, window)):
+        origin = first.setdefault((anchor, lead, piece), (doc_id, start))
         if origin != (doc_id, start):
             found.cover(doc_id, start, start + len(piece))
-    several = Counter(anchor for anchor, _ in first)
-    pieces = [(piece, *origin) for (anchor, piece), origin in first.items() if several[anchor] > 1]
-    text = b"".join(piece for piece, _, _ in pieces)
-    origin = []
-    for piece, doc_id, start in pieces:
-        origin += [(doc_id, start + n) if len(piece) - n >= window else None for n in range(len(piece))]
-    same: set[tuple[int, int]] = set()
-    last = b""
-    for place in [*suffix_array(text), -1]:
-        if place >= 0 and origin[place] is None:
-            continue
-        string = text[place:place + window] if place >= 0 else b""
-        if string != last:
-            for doc_id, at in sorted(same)[1:]:
-                found.cover(doc_id, at, at + window)
-            same, last = set(), string
-        if place >= 0:
-            same.add(origin[place])  # anchors close together share places
+    several = Counter(anchor for anchor, _, _ in first)
+    pieces = sorted(
+        (anchor, *origin, lead, piece) for (anchor, lead, piece), origin in first.items() if several[anchor] > 1
+    )
+    if not pieces:
+        return
+    _, begin, group = np.unique([piece[0] for piece in pieces], return_index=True, return_inverse=True)
+    table = aligned(pieces, window)
+    starts = run_starts(table, group, begin)
+    width = starts.sum(axis=0)[group]  # symbols of each piece
+    offset = np.cumsum(width) - width
+    column = np.arange(len(table))[:, None]
+    symbols = ((group * len(table) + column) << 10 | table).T[starts.T[group]]
+    text = np.unique(symbols, return_inverse=True)[1]
+
+    # Strings that begin in one symbol and end in another share a fate.
+    number = np.cumsum(starts, axis=0) - 1
+    opening, closing = number[:len(table) - window + 1], number[window - 1:]
+    new = np.ones(opening.shape, dtype=bool)
+    new[1:] = (opening[1:] != opening[:-1]) | (closing[1:] != closing[:-1])
+    step = np.cumsum(new, axis=0)
+    inside = (table > 0).cumsum(axis=0)
+    inside = np.vstack([inside[window - 1], inside[window:] - inside[:-window]]) == window
+    piece, at = np.nonzero(inside.T)
+    steps = step[at, group[piece]]
+    change = np.ones(len(piece), dtype=bool)
+    change[1:] = (piece[1:] != piece[:-1]) | (steps[1:] != steps[:-1])
+    low = np.flatnonzero(change)
+    high = np.append(low[1:], len(piece)) - 1
+    piece, low, high = piece[low], at[low], at[high]
+    place = offset[piece] + opening[low, group[piece]]
+    length = closing[low, group[piece]] - opening[low, group[piece]] + 1
+
+    order = np.array(suffix_array(text.tolist()))
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    shared = common_prefixes(text, order, int(length.max()))
+    same = np.empty(len(place), dtype=np.int64)  # the first rank with an equal string
+    for size in np.unique(length):
+        own = length == size
+        heads = np.maximum.accumulate(np.where(shared < size, np.arange(len(order)), 0))
+        same[own] = heads[rank[place[own]]]
+    doc_ids = np.array([p[1] for p in pieces])[piece]
+    origin = np.array([p[2] + p[3] for p in pieces])[piece] - (window - ANCHOR)
+    sort = np.lexsort((origin, doc_ids, length, same))
+    later = np.zeros(len(sort), dtype=bool)
+    later[1:] = (same[sort[1:]] == same[sort[:-1]]) & (length[sort[1:]] == length[sort[:-1]])
+    hit = np.sort(sort[later])
+    for doc_id, start, end in zip(
+        doc_ids[hit].tolist(), (origin + low)[hit].tolist(), (origin + high + window)[hit].tolist(), strict=True
+    ):
+        found.cover(doc_id, start, end)
 
 
 def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
@@ -261,7 +346,7 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
                     found.cover(doc_id, at - lead, at - lead + len(around))
             if len(first) > 1:
                 for (lead, around), (doc_id, at) in first.items():
-                    unlike.append((group, doc_id, at - lead, around))
+                    unlike.append((group, doc_id, at - lead, lead, around))
                     size += len(around)
 
         for batch in batches:

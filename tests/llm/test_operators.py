@@ -182,3 +182,27 @@ def test_scores_learn_from_labels(spark, nothing):
     assert sum((bad[n] >= 0.5) == d for n, _, _, d in rows) > 230 and bad[900] == bad[901] < 0.5
     empty = quality.score(nothing, quality.fit(nothing, table.limit(0)))
     assert empty.count() == 0 and toxicity.score(nothing, toxicity.fit(nothing, table.limit(0))).count() == 0
+
+
+def test_repeated_bytes_of_edited_copies_are_removed(spark):
+    """Many copies with edits at random places, as brute force finds them."""
+    choose = random.Random(8)
+    base = prose(9, 60)
+    texts = []
+    for n in range(60):
+        chars = list(base[choose.randint(0, 90):choose.randint(200, len(base))])
+        for _ in range(choose.randint(0, 4)):
+            at = choose.randrange(len(chars))
+            chars[at:at + choose.randint(0, 2)] = choose.choice(("", "é", "xy"))
+        texts.append("".join(chars) * (1 + n % 2))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(table).collect()}
+    seen = set()
+    for n, text in enumerate(texts):
+        raw = text.encode()
+        gone = set()
+        for start in range(len(raw) - 99):
+            if raw[start:start + 100] in seen:
+                gone.update(range(start, start + 100))
+            seen.add(raw[start:start + 100])
+        assert found[n] == bytes(b for at, b in enumerate(raw) if at not in gone), n
