@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 from eventlens.llm import repeats, rolling
 
 ANCHOR = 32
+#: Places whose bytes are hashed at once.
+PLACES = 4096
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
@@ -51,38 +53,45 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     above = [*range(1, len(symbols)), -1]
     done = bytearray(size)
     previous = list(range(-1, size - 1))
-    current, top = len(symbols) - 1, -1
+    current = len(symbols) - 1
     order = []
+
+    def split(old: int, places: list[int]) -> None:
+        """Move places to a new group that follows their old one, below those with more copies."""
+        if len(places) == len(members[old]):
+            return
+        new = len(members)
+        members[old].difference_update(places)
+        members.append(set(places))
+        for place in places:
+            group[place] = new
+        below.append(old)
+        above.append(above[old])
+        if above[old] >= 0:
+            below[above[old]] = new
+        above[old] = new
+
     while current >= 0:
-        own = sorted(members[current])
+        own = members[current]
         for place in own:
             done[place] = 1
-        times: Counter[int] = Counter()
-        for place in own:
+        times = []
+        for place in sorted(own) if len(own) > 1 else own:
             before = previous[place]
             while before >= 0 and done[before]:
                 before = previous[before]
             previous[place] = before
             if before >= 0:
-                times[before] += 1
-        moved = defaultdict(list)
-        for before, count in times.items():
-            moved[group[before], count].append(before)
-        # The more copies of the group's prefix follow, the larger the suffix.
-        for (old, _), places in sorted(moved.items(), key=lambda item: -item[0][1]):
-            if len(places) == len(members[old]):
-                continue
-            new = len(members)
-            members[old].difference_update(places)
-            members.append(set(places))
-            for place in places:
-                group[place] = new
-            # It follows its old group, below those with more copies.
-            below.append(old)
-            above.append(above[old])
-            if above[old] >= 0:
-                below[above[old]] = new
-            above[old] = new
+                times.append(before)
+        if len(times) == 1:
+            split(group[times[0]], times)
+        elif times:
+            moved = defaultdict(list)
+            for before, count in Counter(times).items():
+                moved[group[before], count].append(before)
+            # The more copies of the group's prefix follow, the larger the suffix.
+            for (old, _), places in sorted(moved.items(), key=lambda item: -item[0][1]):
+                split(old, places)
         order.append(current)
         current = below[current]
     top = 0
@@ -155,38 +164,41 @@ def shared_stretches(places: list[tuple], window: int) -> Iterator[tuple[int, in
     ``lead`` bytes after the start.  Strings are compared by hash, which only
     leaves out bytes that can't be repeated.
     """
-    bounds = np.cumsum([0, *(len(place[4]) for place in places)])
-    data = np.frombuffer(b"".join(place[4] for place in places), dtype=np.uint8)
-    hashes = rolling.windows(rolling.BYTE_VALUES[data], window)
-    owner = np.repeat(np.arange(len(places)), np.diff(bounds))[:len(hashes)]
-    whole = np.flatnonzero(np.arange(len(hashes)) + window <= bounds[owner + 1])
-    anchor = np.array([place[0] for place in places], dtype=np.int64).view(np.uint64)
-    found = hashes[whole] ^ anchor[owner[whole]]
-    order = np.argsort(found)
-    same = found[order[1:]] == found[order[:-1]]
-    twice = np.zeros(len(whole), dtype=bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
-    at = whole[twice]
-    if not len(at):
-        return
-    owners, first = np.unique(owner[at], return_index=True)
-    last = np.append(first[1:], len(at)) - 1
-    for number, low, high in zip(owners.tolist(), at[first].tolist(), at[last].tolist(), strict=True):
+    reach = window - ANCHOR
+    hashes = np.zeros((reach + 1, len(places)), dtype=np.uint64)
+    for first in range(0, len(places), PLACES):
+        own = places[first:first + PLACES]
+        bounds = np.cumsum([0, *(len(place[4]) for place in own)])
+        data = np.frombuffer(b"".join(place[4] for place in own), dtype=np.uint8)
+        found = rolling.windows(rolling.BYTE_VALUES[data], window)
+        owner = np.repeat(np.arange(len(own)), np.diff(bounds))[:len(found)]
+        whole = np.flatnonzero(np.arange(len(found)) + window <= bounds[owner + 1])
+        owner = owner[whole]
+        anchor = np.array([place[0] for place in own], dtype=np.int64).view(np.uint64)
+        begins = reach - np.array([place[3] for place in own])
+        hashes[(begins - bounds[:-1])[owner] + whole, first + owner] = found[whole] ^ anchor[owner]
+    low, high = np.full(len(places), -1), np.full(len(places), -1)
+    for column, found in enumerate(hashes):
+        order = np.argsort(found)
+        same = (found[order[1:]] == found[order[:-1]]) & (found[order[1:]] != 0)
+        twice = np.union1d(order[1:][same], order[:-1][same])
+        high[twice] = column
+        low[twice] = np.where(low[twice] < 0, column, low[twice])
+    for number in np.flatnonzero(low >= 0).tolist():
         anchor, doc_id, start, lead, around = places[number]
-        low, high = low - int(bounds[number]), high - int(bounds[number]) + window
-        yield anchor, doc_id, start + low, lead - low, around[low:high]
+        skipped = int(low[number]) - reach + lead
+        kept = around[skipped:int(high[number]) - reach + lead + window]
+        yield anchor, doc_id, start + skipped, lead - skipped, kept
 
 
 def aligned(pieces: list[tuple], window: int) -> np.ndarray:
     """One row per byte position relative to the anchor, one column per piece; 0 is no byte."""
     reach = window - ANCHOR
-    table = np.zeros((len(pieces), reach + window), dtype=np.int64)
-    sizes = np.array([len(piece[4]) for piece in pieces])
-    begins = reach - np.array([piece[3] for piece in pieces])
-    row = np.repeat(np.arange(len(pieces)), sizes)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - begins, sizes)
-    table[row, column] = np.frombuffer(b"".join(piece[4] for piece in pieces), dtype=np.uint8) + np.int64(1)
-    return np.ascontiguousarray(table.T)
+    table = np.zeros((reach + window, len(pieces)), dtype=np.int16)
+    for column, (_, _, _, lead, piece) in enumerate(pieces):
+        table[reach - lead:reach - lead + len(piece), column] = np.frombuffer(piece, dtype=np.uint8)
+        table[reach - lead:reach - lead + len(piece), column] += 1
+    return table
 
 
 def run_starts(table: np.ndarray, group: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -196,14 +208,16 @@ def run_starts(table: np.ndarray, group: np.ndarray, first: np.ndarray) -> np.nd
     agree in one are those that agree in the other.
     """
     def kinds(values: np.ndarray) -> np.ndarray:
-        keys = np.sort(group << 20 | values, axis=1)
-        new = np.ones(keys.shape, dtype=np.int64)
-        new[:, 1:] = keys[:, 1:] != keys[:, :-1]
-        return np.add.reduceat(new, first, axis=1)
-
-    single, double = kinds(table), kinds(table[:-1] << 10 | table[1:])
-    starts = np.ones(single.shape, dtype=bool)
-    starts[1:] = (double != single[:-1]) | (double != single[1:])
+        keys = np.sort(group << 20 | values)
+        return np.add.reduceat(np.append(True, keys[1:] != keys[:-1]), first, dtype=np.int64)
+
+    starts = np.ones((len(table), len(first)), dtype=bool)
+    before = kinds(table[0])
+    for row in range(1, len(table)):
+        own = kinds(table[row])
+        both = kinds(table[row - 1].astype(np.int64) << 10 | table[row])
+        starts[row] = (both != before) | (both != own)
+        before = own
     return starts
 
 
@@ -242,21 +256,23 @@ def repeated_strings(places: list[tuple], window: int, found: Spans) -> None:
     _, begin, group = np.unique([piece[0] for piece in pieces], return_index=True, return_inverse=True)
     table = aligned(pieces, window)
     starts = run_starts(table, group, begin)
-    width = starts.sum(axis=0)[group]  # symbols of each piece
-    offset = np.cumsum(width) - width
-    column = np.arange(len(table))[:, None]
-    symbols = ((group * len(table) + column) << 10 | table).T[starts.T[group]]
-    text = np.unique(symbols, return_inverse=True)[1]
+    number = np.cumsum(starts, axis=0) - 1
+    begins = window - ANCHOR - np.array([piece[3] for piece in pieces])
+    ends = begins + np.array([len(piece[4]) for piece in pieces])
+    least, most = number[begins, group], number[ends - 1, group]
+    offset = np.cumsum(most - least + 1) - most - 1  # where symbol 0 of each piece would be
+    piece, at = np.nonzero(starts.T[group])
+    own = number[at, group[piece]]
+    used = (own >= least[piece]) & (own <= most[piece])
+    piece, at = piece[used], at[used]
+    text = np.unique((group[piece] * len(table) + at) << 10 | table[at, piece], return_inverse=True)[1]
 
     # Strings that begin in one symbol and end in another share a fate.
-    number = np.cumsum(starts, axis=0) - 1
     opening, closing = number[:len(table) - window + 1], number[window - 1:]
     new = np.ones(opening.shape, dtype=bool)
     new[1:] = (opening[1:] != opening[:-1]) | (closing[1:] != closing[:-1])
     step = np.cumsum(new, axis=0)
-    inside = (table > 0).cumsum(axis=0)
-    inside = np.vstack([inside[window - 1], inside[window:] - inside[:-window]]) == window
-    piece, at = np.nonzero(inside.T)
+    piece, at = np.nonzero(((table[:len(opening)] > 0) & (table[window - 1:] > 0)).T)
     steps = step[at, group[piece]]
     change = np.ones(len(piece), dtype=bool)
     change[1:] = (piece[1:] != piece[:-1]) | (steps[1:] != steps[:-1])
@@ -327,7 +343,8 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
                 )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, places, unlike, size = None, [], [], 0
+        group, unlike, size = None, [], 0
+        first: dict[tuple, tuple] = {}  # the earliest of equal places
         found = Spans()
 
         def rows(own: list[tuple[int, bytes]]) -> pa.RecordBatch:
@@ -337,13 +354,8 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
             )
 
         def settle() -> None:
-            """Cover what equals an earlier place as a whole, and keep the places that differ."""
+            """Keep the places of an anchor that differ."""
             nonlocal size
-            first: dict[tuple, tuple] = {}
-            for doc_id, at, lead, around in sorted(places):
-                origin = first.setdefault((lead, around), (doc_id, at))
-                if origin != (doc_id, at):
-                    found.cover(doc_id, at - lead, at - lead + len(around))
             if len(first) > 1:
                 for (lead, around), (doc_id, at) in first.items():
                     unlike.append((group, doc_id, at - lead, lead, around))
@@ -351,17 +363,22 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
 
         for batch in batches:
             settled = []
-            for anchor, *place in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if place[2] < 0:
-                    settled.append((place[0], place[3]))
+            for anchor, doc_id, at, lead, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if lead < 0:
+                    settled.append((doc_id, around))
                     continue
                 if anchor != group:
                     settle()
-                    group, places = anchor, []
+                    group, first = anchor, {}
                     if size > rolling.BLOCK_BYTES:
                         repeated_strings(unlike, window, found)
                         unlike, size = [], 0
-                places.append(tuple(place))
+                place = (doc_id, at)
+                origin = first.setdefault((lead, around), place)
+                if origin != place:
+                    first[lead, around] = min(origin, place)
+                    doc_id, at = max(origin, place)
+                    found.cover(doc_id, at - lead, at - lead + len(around))
             yield rows(settled + found.packed())
             found.clear()
         settle()
