@@ -8,9 +8,9 @@ pass then writes each group's order directly, without renaming and sorting
 again.
 
 Only places that may be repeated are sorted.  Each string of 100 bytes has an
-anchor, its 32 bytes with the smallest hash, and equal strings have equal
-anchors.  Anchors that occur twice are sent, with the bytes around them, to the
-task of their hash.  Where all these bytes are equal the later ones are
+anchor, its first 32 bytes with the smallest hash, and equal strings have equal
+anchors.  Anchors that occur twice are sent, with the bytes of their strings, to
+the task of their hash.  Where all these bytes are equal the later ones are
 repeated as a whole, which each block of texts settles before it sends them.
 The different ones are cut to what may be repeated, laid side by side at their
 anchor, and share a suffix array over the stretches in which they agree.
@@ -115,29 +115,29 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     return result
 
 
-def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """The smallest or largest of each run of ``size`` values."""
-    width = 1
-    while 2 * width <= size:
-        values = pick(values[:-width], values[width:])
-        width *= 2
-    rest = size - width
-    return pick(values[:-rest], values[rest:]) if rest else values
+def least_places(values: np.ndarray, size: int) -> np.ndarray:
+    """Where the smallest of each run of ``size`` values is, the first one of equals."""
+    places, width = np.arange(len(values), dtype=np.int32), 1
+    while width < size:
+        step = min(width, size - width)
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        width += step
+    return places
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, start and hash of the anchor of every string of ``window`` bytes."""
+def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Text number, start and hash of each anchor, and the stretch that its strings cover."""
     grams = rolling.windows(rolling.BYTE_VALUES[data], ANCHOR)
-    reach = window - ANCHOR + 1
-    chosen = np.zeros(len(grams), dtype=bool)
-    owner = np.flatnonzero(np.diff(bounds) >= window)
-    for text in owner:
-        own = grams[bounds[text]:bounds[text + 1] - ANCHOR + 1]
-        least = sliding(own, reach, np.minimum)
-        padded = np.concatenate([np.zeros(reach - 1, np.uint64), least, np.zeros(reach - 1, np.uint64)])
-        chosen[bounds[text]:bounds[text] + len(own)] = sliding(padded, reach, np.maximum) == own
-    at = np.flatnonzero(chosen)
-    return np.searchsorted(bounds, at, side="right") - 1, at, grams[at]
+    found = [np.empty((4, 0), dtype=np.int64)]
+    for text in np.flatnonzero(np.diff(bounds) >= window):
+        first = int(bounds[text])
+        places = least_places(grams[first:bounds[text + 1] - ANCHOR + 1], window - ANCHOR + 1)
+        low = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        high = np.append(low[1:], len(places)) - 1 + window
+        found.append(np.stack([np.full(len(low), text), first + places[low], first + low, first + high]))
+    owner, at, low, high = np.concatenate(found, axis=1)
+    return owner, at, grams[at], low, high
 
 
 class Spans(defaultdict):
@@ -318,12 +318,10 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, bounds in rolling.text_blocks(batch.column(1)):
-                owner, at, hashes = anchors(data, bounds, window)
+                owner, at, hashes, low, high = anchors(data, bounds, window)
                 kept = np.flatnonzero(repeats.maybe_repeated(hashes, twice.value))
                 kept = kept[np.lexsort((at[kept], ids[first + owner[kept]]))]
-                owner, at, hashes = owner[kept], at[kept], hashes[kept]
-                low = np.maximum(at - window + ANCHOR, bounds[owner])
-                high = np.minimum(at + window, bounds[owner + 1])
+                owner, at, hashes, low, high = (c[kept] for c in (owner, at, hashes, low, high))
                 raw = data.tobytes()
                 seen: dict[tuple, tuple] = {}
                 settled = Spans()
