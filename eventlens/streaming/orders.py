@@ -126,7 +126,11 @@ def read_pattern(spark: SparkSession, path: str) -> DataFrame:
 
 
 STATUS_STATE = StructType(
-    [StructField("create_s", LongType()), StructField("pay_s", LongType())]
+    [
+        StructField("create_s", LongType()),
+        StructField("pay_s", LongType()),
+        StructField("seen", StringType()),
+    ]
 )
 
 
@@ -145,34 +149,39 @@ def order_timeout_stream(
     alone arms a timer at ``create + timeout`` and becomes ``timeout`` when
     the watermark passes it; a pay alone waits until the watermark reaches
     its own time and becomes ``payed but not found created log``.  The
-    state is cleared when the order is settled, so a pay arriving after its
-    order timed out is reported again as a pay without a create.  Every
+    times are cleared when the order is settled, so a pay arriving after its
+    order timed out is reported again as a pay without a create.  The arrival
+    numbers of an order's events are kept, so that copies delivered later
+    change nothing.  Every
     settled order goes to ``{path}/orders``, the exceptions also to
     ``{path}/exceptions``.
     """
     limit = duration_seconds(timeout)
 
     def settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        create_s, pay_s = state.get if state.exists else (None, None)
+        create_s, pay_s, seen = state.get if state.exists else (None, None, "[]")
         if state.hasTimedOut:
-            state.remove()
+            state.update((None, None, seen))
             result = TIMED_OUT if create_s is not None else PAID_NO_CREATE
             yield _status_frame(key[0], result, create_s, pay_s)
             return
+        known = set(json.loads(seen))
         rows = pd.concat(list(batches)).sort_values(["epoch_s", "seq"])
+        rows = rows[~rows["seq"].isin(known) & rows["kind"].isin([CREATE, PAY])]
         for epoch_s, kind in zip(rows["epoch_s"], rows["kind"]):
             if kind == CREATE and create_s is None:
                 create_s = int(epoch_s)
             elif kind == PAY and pay_s is None:
                 pay_s = int(epoch_s)
+        seen = json.dumps(sorted(known.union(rows["seq"].tolist())))
         if create_s is not None and pay_s is not None:
-            state.remove()
+            state.update((None, None, seen))
             result = PAID if pay_s < create_s + limit else PAID_LATE
             yield _status_frame(key[0], result, create_s, pay_s)
             return
+        state.update((create_s, pay_s, seen))
         if create_s is None and pay_s is None:
             return
-        state.update((create_s, pay_s))
         wake = (create_s + limit) * 1000 if create_s is not None else pay_s * 1000
         state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from eventlens import schemas
-from eventlens.streaming import ads, feed, logins
+from eventlens.streaming import ads, feed, logins, orders
 from eventlens.streaming.core import await_all
 
 DAY = 86_400
@@ -41,3 +41,14 @@ def test_lagging_partition_is_kept_once(spark, tmp_path, payload, kept):
         await_all([feed.feed_ingest_stream(stream, f"{tmp_path}/out", f"{tmp_path}/ck")])
     read = {"events": feed.read_events, "rejects": feed.read_rejects}[kept]
     assert read(spark, f"{tmp_path}/out").where("partition_no = 1").count() == 1
+
+
+def test_redelivered_order_events_change_nothing(spark, tmp_path):
+    create, pay = (1, "create", 1000, 1), (1, "pay", 1060, 2)
+    alone = (2, "create", 1000, 3)
+    newer = [(9, "other", DAY, 4)]
+    batches = [[create, pay, alone], newer, [create, pay, alone], [(9, "other", 2 * DAY, 5)], [create, pay]]
+    for stream in replay(spark, tmp_path, "order_log", ["order_id", "event_type", "epoch_s", "seq"], batches):
+        await_all([orders.order_timeout_stream(stream, f"{tmp_path}/out", f"{tmp_path}/ck")])
+    found = sorted((r.order_id, r.result_state) for r in orders.read_order_states(spark, f"{tmp_path}/out").collect())
+    assert found == [(1, orders.PAID), (2, orders.TIMED_OUT)]
