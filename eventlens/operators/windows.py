@@ -15,7 +15,8 @@ belongs to the windows whose end index lies in ``[p + 1, p + n]``, with
   once and takes a running sum per key.  Work per key is bounded by the
   number of windows, not ``n`` times the rows, which is what makes a 1 hour
   window sliding by 5 seconds (720 windows per row) affordable.
-* ``hybrid`` decides per key.  A key whose panes are dense (on average more
+  Histories are cut into blocks of window ends, each summed on its own.
+* ``hybrid`` decides per key and block.  A key whose panes are dense (on average more
   than ``DENSE_PANES`` panes per window it covers) takes the delta route;
   a sparse key, such as a long-tail URL seen a few times, has little
   overlap to save and takes the cheaper pane-weighted explode.  The density
@@ -34,6 +35,9 @@ from eventlens.functions.time import duration_micros
 
 EXPLODE_MAX_FANOUT = 24
 DENSE_PANES = 4
+#: Running sums restart after this many window lengths, so that one key's
+#: history spreads over many tasks.
+BLOCK_WINDOWS = 8
 
 
 def _micros(ts: str | Column) -> Column:
@@ -118,7 +122,7 @@ def sliding_counts(
         )
     elif strategy == "delta":
         weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
-        ends = interval_sums(weighted, keys, count_col=count_col)
+        ends = interval_sums(in_blocks(weighted, fanout), [*keys, BLOCK], count_col=count_col)
     elif strategy == "hybrid":
         weighted = spans.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c"))
         ends = hybrid_sums(weighted, keys, fanout, count_col)
@@ -127,6 +131,25 @@ def sliding_counts(
     return ends.select(*keys, end_timestamp(F.col("_end"), slide_us).alias(window_col), count_col)
 
 
+BLOCK = "_block"
+
+
+def in_blocks(spans: DataFrame, fanout: int) -> DataFrame:
+    """Cut the intervals ``[_lo, _hi]`` at fixed blocks of window ends.
+
+    An interval is no longer than ``fanout``, so it falls into two blocks at
+    most.  Every window end lies in one block, and no count passes from one
+    block to the next.
+    """
+    width = F.lit(BLOCK_WINDOWS * fanout)
+    blocks = F.sequence(F.floor(F.col("_lo") / width), F.floor(F.col("_hi") / width))
+    return (
+        spans.withColumn(BLOCK, F.explode(blocks))
+        .withColumn("_lo", F.greatest("_lo", F.col(BLOCK) * width))
+        .withColumn("_hi", F.least("_hi", (F.col(BLOCK) + 1) * width - 1))
+    )
+
+
 def interval_sums(
     spans: DataFrame, keys: Sequence[str], count_col: str = "cnt"
 ) -> DataFrame:
@@ -162,7 +185,9 @@ def interval_sums(
 
 
 def hybrid_sums(weighted: DataFrame, keys: Sequence[str], fanout: int, count_col: str = "cnt") -> DataFrame:
-    """Window counts from weighted pane spans, choosing delta or explode per key."""
+    """Window counts from weighted pane spans, choosing delta or explode per key and block."""
+    columns = [*keys, "_end", count_col]
+    weighted, keys = in_blocks(weighted, fanout), [*keys, BLOCK]
     per_key = Window.partitionBy(*keys)
     covered = F.max("_hi").over(per_key) - F.min("_lo").over(per_key) + 1
     dense = F.count(F.lit(1)).over(per_key) * F.lit(fanout) > F.lit(DENSE_PANES) * covered
@@ -174,7 +199,7 @@ def hybrid_sums(weighted: DataFrame, keys: Sequence[str], fanout: int, count_col
         .groupBy(*keys, "_end")
         .agg(F.sum("_c").alias(count_col))
     )
-    return dense_ends.unionByName(sparse_ends)
+    return dense_ends.unionByName(sparse_ends).select(*columns)
 
 
 def sliding_top_n(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import next_match, position_in_group, previous_rows, prior_max
-from eventlens.operators.windows import sliding_counts, tumbling_counts
+from eventlens.operators.windows import BLOCK, in_blocks, sliding_counts, tumbling_counts
 
 
 def random_events(n, keys=3, span=200, seed=7):
@@ -159,3 +159,17 @@ def test_sliding_top_n_equals_ranking_all_counts(spark, min_total):
     assert got.columns == expected.columns
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_long_histories_of_one_key_spread_over_blocks(spark):
+    """A single key's windows are counted in several blocks, with the counts of the plain plan."""
+    events = spark.range(0, 400).select(F.timestamp_seconds(F.col("id") * 7 % 900 * 3).alias("ts"))
+    by_block, plain = (
+        {(r.window_end, r.cnt) for r in sliding_counts(events, [], "ts", "100 seconds", "1 second", strategy=s).collect()}
+        for s in ("delta", "explode")
+    )
+    assert by_block == plain
+    spans = spark.createDataFrame([(n, n + 99, 1) for n in range(-50, 3000, 50)], "_lo long, _hi long, _c long")
+    cut = in_blocks(spans, 100)
+    assert cut.select(BLOCK).distinct().count() > 3
+    assert cut.agg(F.sum(F.expr("_hi - _lo + 1"))).first()[0] == 100 * spans.count()
