@@ -1,22 +1,25 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
 Terms are words and their first letters, so that an inflected insult still
-resembles its other forms.  The vocabulary holds the terms that are much more
-frequent in toxic examples than in all documents.  Their document frequencies
-are counted over the whole corpus.
-
-The examples lie in an inverted index cut into blocks, with the largest weight
-of each term in each block.  The dot product with these largest weights bounds
-the similarity to any example of the block.  Blocks are read in order of their
-bounds until no bound can beat the neighbours found, so the nearest examples
-are exact.  They vote with their similarity as weight, and a logistic curve
-turns the votes into a chance.
+resembles its other forms.  Every term of the examples counts, however rare, so
+small languages and rare insults are looked up like all others.  A term weighs
+more the fewer documents of the whole corpus have it, and the larger the toxic
+share of the examples with it.  The share is drawn towards that of all
+examples, so a term seen once says little and none weighs nothing.
+
+The examples lie in an inverted index.  Only the postings of a text's own terms
+are read.  The commonest terms, which most texts have, are kept as a table cut
+into blocks of similar examples, with the largest weight of each term in each
+block.  What the rare terms gave, and these largest weights, bound the
+similarity to any example of a block.  A block is read unless its bound is below
+the neighbours found, so the nearest examples are exact.  They vote with their
+similarity as weight, and a logistic curve turns the votes into a chance.
 
 Rows with unusual content:
 
-* null or empty text, and text without any term, gets the chance of labelled
-  texts without terms;
-* examples at equal distance are taken in order of their position in the index;
+* null or empty text, and text without any term of the examples, is scored as
+  a text that resembles no example;
+* which of several examples at equal distance count depends on their order in the index;
 * without toxic examples every score is close to 0;
 * repeated rows are scored alike; an empty table gives no rows.
 """
@@ -25,9 +28,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,97 +41,200 @@ from eventlens.llm import labelled, rolling
 
 #: Lengths in bytes of the word beginnings that count as terms, beside the whole word.
 BEGINNINGS = (4, 5, 6, 8)
+#: So many of the commonest terms are kept as a table instead of postings.
+COMMON = 2048
+#: Texts that are compared with the examples at once.
+QUERIES = 256
 
 
-def terms(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None = None) -> tuple:
-    """Text numbers and term hashes of all terms, or of the ``wanted`` ones (sorted hashes)."""
+def terms(data: np.ndarray, bounds: np.ndarray) -> tuple:
+    """Text numbers and hashes of all terms."""
     words = rolling.words(data, bounds, rolling.ALPHANUMERIC, rolling.FOLDED_VALUES)
     owner = np.repeat(np.arange(len(bounds) - 1), words.counts)
     up, down = rolling.powers(max(1, len(data)))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(rolling.FOLDED_VALUES[data] * up[:len(data)], out=sums[1:])
-    if wanted is not None:
-        likely = np.zeros(1 << 16, dtype=bool)
-        likely[wanted & np.uint64(0xFFFF)] = True
-    owners, found = [], []
-    for size in (0, *BEGINNINGS):
-        if size:
-            long = np.flatnonzero(words.ends - words.starts > size)
-            starts = words.starts[long]
-            hashes = rolling.mix((sums[starts + size] - sums[starts]) * down[starts] + np.uint64(size))
-        else:
-            long, hashes = slice(None), words.hashes
-        who = owner[long]
-        if wanted is not None:
-            near = np.flatnonzero(likely[hashes & np.uint64(0xFFFF)])
-            hashes, who = hashes[near], who[near]
-            slot = np.minimum(np.searchsorted(wanted, hashes), max(0, len(wanted) - 1))
-            same = wanted[slot] == hashes if len(wanted) else np.zeros(0, dtype=bool)
-            hashes, who = slot[same], who[same]
-        owners.append(who)
-        found.append(hashes)
+    owners, found = [owner], [words.hashes]
+    for size in BEGINNINGS:
+        long = np.flatnonzero(words.ends - words.starts > size)
+        starts = words.starts[long]
+        owners.append(owner[long])
+        found.append(rolling.mix((sums[starts + size] - sums[starts]) * down[starts] + np.uint64(size)))
     return np.concatenate(owners), np.concatenate(found)
 
 
+@dataclass
+class Vocabulary:
+    """Sorted term hashes, which are found by their leading bits."""
+
+    hashes: np.ndarray
+
+    @cached_property
+    def heads(self) -> np.ndarray:
+        edges = np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)
+        return np.append(np.searchsorted(self.hashes, edges), len(self.hashes))
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1."""
+        lead = (hashes >> np.uint64(44)).astype(np.int64)
+        at, end = self.heads[lead], self.heads[lead + 1]
+        found = np.full(len(hashes), -1)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            same = self.hashes[at[left]] == hashes[left]
+            found[left[same]] = at[left[same]]
+            left = left[~same]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return found
+
+    def count(self, data: np.ndarray, bounds: np.ndarray) -> tuple:
+        """Text numbers, term numbers and counts of the known terms, in order of text and term."""
+        owner, hashes = terms(data, bounds)
+        number = self.numbers(hashes)
+        known, size = number >= 0, max(1, len(self.hashes))
+        pairs, count = np.unique(owner[known] * size + number[known], return_counts=True)
+        return pairs // size, pairs % size, count
+
+
+def lengths(owner: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    return np.maximum(np.sqrt(np.bincount(owner, values * values, minlength=rows)), 1e-12)
+
+
 @dataclass
 class Index:
-    """Labelled examples as unit vectors, in blocks with the largest weight of each term."""
+    """Labelled examples by term: ``examples`` and ``counts`` from ``starts[t]`` to ``starts[t + 1]``."""
 
-    vocabulary: np.ndarray
-    idf: np.ndarray
-    vectors: np.ndarray
+    vocabulary: Vocabulary
+    weights: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
+    counts: np.ndarray
     labels: np.ndarray
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     neighbours: int = 15
-    block: int = 128
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
-    tops: np.ndarray = field(init=False)
+    block: int = 256
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        """The weight of each posting in its example's vector of unit length."""
+        values = np.log1p(self.counts, dtype=np.float32)
+        values *= np.repeat(self.weights, np.diff(self.starts))
+        values /= lengths(self.examples, values, len(self.labels)).astype(np.float32)[self.examples]
+        return values
+
+    @cached_property
+    def common(self) -> tuple:
+        """The column of each common term, their weights by example, and the largest of each block."""
+        chosen = np.sort(np.argsort(-np.diff(self.starts), kind="stable")[:COMMON])
+        column = np.full(len(self.weights), -1, dtype=np.int32)
+        column[chosen] = np.arange(len(chosen))
+        table = np.zeros((len(self.labels), len(chosen)), dtype=np.float32)
+        for n, term in enumerate(chosen):
+            own = slice(self.starts[term], self.starts[term + 1])
+            table[self.examples[own], n] = self.values[own]
+        return column, table, np.maximum.reduceat(table, np.arange(0, len(table), self.block))
+
+    def by_postings(self, owner: np.ndarray, term: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+        """What the given terms of each text add to its similarity to each example."""
+        width = len(self.labels)
+        total = np.empty((rows, width), dtype=np.float32)
+        start, size = self.starts[term], self.starts[term + 1] - self.starts[term]
+        for first in range(0, rows, 16):
+            some = min(16, rows - first)
+            own = slice(*np.searchsorted(owner, (first, first + some)))
+            n = size[own]
+            place = np.arange(n.sum()) + np.repeat(start[own] - (np.cumsum(n) - n), n)
+            cell = self.examples[place] + np.repeat((owner[own] - first) * width, n)
+            part = self.values[place] * np.repeat(value[own], n)
+            total[first:first + some] = np.bincount(cell, part, minlength=some * width).reshape(some, width)
+        return total
+
+    def nearest(
+        self, owner: np.ndarray, term: np.ndarray, value: np.ndarray, rows: int,
+        leave_out: np.ndarray | None = None,
+    ) -> tuple:
+        """Similarities and numbers of the examples nearest to each text, in falling order.
+
+        ``leave_out`` names one example per text that may not be its neighbour.
+        """
+        most = min(self.neighbours, len(self.labels))
+        if not most:
+            return np.zeros((rows, 0), dtype=np.float32), np.zeros((rows, 0), dtype=np.int64)
+        column, table, tops = self.common
+        place = column[term]
+        often = place >= 0
+        dense = np.zeros((rows, table.shape[1]), dtype=np.float32)
+        dense[owner[often], place[often]] = value[often]
+        rare = self.by_postings(owner[~often], term[~often], value[~often], rows)
+        # The small addition outweighs the rounding of the sums.
+        bounds = np.maximum.reduceat(rare, np.arange(0, len(table), self.block), axis=1) + dense @ tops.T + 1e-5
+        near = np.full(rare.shape, -1, dtype=np.float32)
+        wanted = bounds >= bounds.max(axis=1, keepdims=True)
+        unread = np.ones(bounds.shape, dtype=bool)
+        for _ in range(2):
+            for number in np.flatnonzero(wanted.any(axis=0)):
+                texts = np.flatnonzero(wanted[:, number])
+                own = slice(number * self.block, (number + 1) * self.block)
+                near[texts, own] = rare[texts, own] + dense[texts] @ table[own].T
+            if leave_out is not None:
+                near[np.arange(rows), leave_out] = -1
+            unread &= ~wanted
+            least = np.partition(near, -most, axis=1)[:, -most]
+            wanted = unread & (bounds >= least[:, None])
+        which = np.sort(np.argpartition(near, -most, axis=1)[:, -most:], axis=1)
+        best = np.take_along_axis(near, which, axis=1)
+        order = np.argsort(-best, axis=1, kind="stable")
+        return np.maximum(np.take_along_axis(best, order, axis=1), 0), np.take_along_axis(which, order, axis=1)
+
+    def votes(self, data: np.ndarray, bounds: np.ndarray, leave_out: np.ndarray | None = None) -> tuple:
+        """For each text the number of its terms that examples have, and its neighbours' votes.
+
+        The votes are the similarity-weighted share of toxic neighbours and the
+        mean similarity.  A text that is itself an example, named by
+        ``leave_out``, is judged as if the index did not hold it.
+        """
+        rows = len(bounds) - 1
+        owner, term, count = self.vocabulary.count(data, bounds)
+        if leave_out is not None:
+            shared = self.starts[term + 1] - self.starts[term] > 1
+            owner, term, count = owner[shared], term[shared], count[shared]
+        value = np.log1p(count) * self.weights[term]
+        value = (value / lengths(owner, value, rows)[owner]).astype(np.float32)
+        votes = np.zeros((rows, 2))
+        for first in range(0, rows, QUERIES):
+            last = min(rows, first + QUERIES)
+            own = slice(*np.searchsorted(owner, (first, last)))
+            near, which = self.nearest(owner[own] - first, term[own], value[own], last - first,
+                                       None if leave_out is None else leave_out[first:last])
+            total = near.sum(axis=1)
+            toxic = (near * (self.labels[which] == 1)).sum(axis=1)
+            votes[first:last] = np.column_stack([toxic / np.maximum(total, 1e-9), total / self.neighbours])
+        return np.bincount(owner, minlength=rows), votes
 
-    def __post_init__(self):
-        starts = np.arange(0, len(self.vectors), self.block)
-        self.tops = (np.maximum.reduceat(self.vectors, starts) if len(starts)
-                     else np.empty((0, len(self.vocabulary)), dtype=np.float32))
 
-    def nearest(self, queries: np.ndarray, leave_out: np.ndarray | None = None) -> tuple:
-        """Similarities and numbers of the nearest examples, in falling order.
+@dataclass
+class Model:
+    """The index as the workers share it, and the curve that turns votes into a chance."""
 
-        ``leave_out`` names one example per query that may not be its neighbour.
-        """
-        best = np.zeros((len(queries), self.neighbours), dtype=np.float32)
-        which = np.full((len(queries), self.neighbours), -1)
-        bounds = queries @ self.tops.T
-        order = np.argsort(-bounds, axis=1, kind="stable")
-        for turn in range(order.shape[1]):
-            block = order[:, turn]
-            open_ = np.flatnonzero(bounds[np.arange(len(queries)), block] > best[:, -1])
-            if not len(open_):
-                break
-            for number in np.unique(block[open_]):
-                rows = open_[block[open_] == number]
-                start = number * self.block
-                near = queries[rows] @ self.vectors[start:start + self.block].T
-                own = np.broadcast_to(np.arange(start, start + near.shape[1]), near.shape)
-                if leave_out is not None:
-                    near = np.where(own == leave_out[rows][:, None], 0, near)
-                near = np.concatenate([best[rows], near], axis=1)
-                own = np.concatenate([which[rows], own], axis=1)
-                top = np.argsort(-near, axis=1, kind="stable")[:, :self.neighbours]
-                best[rows] = np.take_along_axis(near, top, axis=1)
-                which[rows] = np.take_along_axis(own, top, axis=1)
-        return best, which
-
-    def votes(self, near: np.ndarray, which: np.ndarray) -> np.ndarray:
-        """Similarity-weighted share of toxic neighbours, and the summed similarity."""
-        toxic = (near * (self.labels[which] == 1) * (which >= 0)).sum(axis=1)
-        total = near.sum(axis=1)
-        return np.column_stack([toxic / np.maximum(total, 1e-9), total / self.neighbours])
-
-
-def vectors(owner: np.ndarray, term: np.ndarray, rows: int, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of unit length; a text without terms stays zero."""
-    found = np.bincount(owner * len(idf) + term, minlength=rows * len(idf)).reshape(rows, -1)
-    found = (np.log1p(found) * idf).astype(np.float32)
-    length = np.sqrt((found * found).sum(axis=1, keepdims=True))
-    return found / np.maximum(length, 1e-12)
+    index: Broadcast
+    curve: np.ndarray
+
+
+def alike(owner: np.ndarray, term: np.ndarray, value: np.ndarray, rows: int, groups: int = 16) -> np.ndarray:
+    """A group for each text, by the common terms it has; texts of one language mostly meet."""
+    chosen = np.argsort(-np.bincount(term, minlength=1), kind="stable")[:512]
+    column = np.full(term.max(initial=0) + 1, -1)
+    column[chosen] = np.arange(len(chosen))
+    often = column[term] >= 0
+    table = np.zeros((rows, len(chosen)), dtype=np.float32)
+    table[owner[often], column[term[often]]] = value[often]
+    centres = table[np.linspace(0, rows - 1, groups).astype(int)]
+    for _ in range(5):
+        group = np.argmax(table @ centres.T, axis=1)
+        centres = (group == np.arange(groups)[:, None]).astype(np.float32) @ table
+        centres /= np.maximum(np.sqrt((centres * centres).sum(axis=1, keepdims=True)), 1e-12)
+    return group
 
 
 def fit(
@@ -133,110 +242,134 @@ def fit(
     labels: DataFrame,
     label: str = "toxic",
     most_examples: int = 20_000,
-    most_terms: int = 4_096,
-    least_share: float = 0.04,
-    least_precision: float = 0.7,
-) -> Index:
-    """Build the index from at most ``most_examples`` labelled documents.
-
-    A term is kept if at least ``least_share`` of the toxic examples have it,
-    and if, going by its frequency in all documents, at least
-    ``least_precision`` of the documents with it are toxic.
+    doubt: float = 5,
+) -> Model:
+    """Build the index from at most ``most_examples`` labelled documents, with all their terms.
+
+    The toxic share of a term's examples is taken as if ``doubt`` more examples
+    with the average share had the term.
     """
-    sample = labelled.sample(documents, labels, label, most_examples).dropDuplicates(["text"])
-
-    def counted(wanted: np.ndarray | None):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(0 if wanted is None else len(wanted), dtype=np.int64)
-            rows = 0
-            for batch in batches:
-                rows += batch.num_rows
-                for _, data, bounds in rolling.text_blocks(batch.column(0)):
-                    owner, term = terms(data, bounds, wanted)
-                    pairs = np.unique(np.rec.fromarrays([owner, term])) if wanted is None else None
-                    if wanted is None:
-                        found, count = np.unique(pairs.f1, return_counts=True)
-                        yield counts(found.view(np.int64), count)
-                    else:
-                        pairs = np.unique(owner * max(1, len(wanted)) + term)
-                        total += np.bincount(pairs % max(1, len(wanted)), minlength=len(wanted))
-            if wanted is not None:
-                yield counts(wanted.view(np.int64), total)
-            yield counts(np.array([0]), np.array([rows]))
-
-        def counts(found, count) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), pa.array(count, pa.int64())], ["term", "n"]
-            )
-
-        return run
-
-    toxic = sample.where("label = 1").select("text").mapInArrow(counted(None), "term long, n long")
-    toxic = toxic.groupBy("term").agg(F.sum("n").alias("n"))
-    examples, share = sample.agg(F.sum("label"), F.avg("label")).first()
-    examples, share = examples or 0, share or 0.0
-    common = toxic.where((F.col("term") != 0) & (F.col("n") >= max(2, least_share * examples)))
-    common = {r.term: r.n for r in common.orderBy(F.desc("n"), "term").limit(8 * most_terms).collect()}
-    wanted = np.sort(np.array(list(common), dtype=np.int64).view(np.uint64))
-    spread = documents.select("text").mapInArrow(counted(wanted), "term long, n long")
-    spread = {r[0]: r[1] for r in spread.groupBy("term").agg(F.sum("n")).collect()}
-    total = spread.pop(0, 0)
-    precision = {
-        term: share * (n / examples) / (max(spread.get(term, 0), 1) / max(total, 1))
-        for term, n in common.items()
-    }
-    kept = [term for term in common if precision[term] >= least_precision]
-    kept = sorted(kept, key=lambda term: (-precision[term], term))[:most_terms]
-    vocabulary = np.sort(np.array(kept, dtype=np.int64).view(np.uint64))
-    idf = np.array([np.log(1 + total / (1 + spread.get(int(t), 0))) for t in vocabulary.view(np.int64)])
+    sample = labelled.sample(documents, labels, label, most_examples)
+    sample = sample.groupBy("text").agg(F.max("label").alias("label"))
+    sample = sample.select("text", "label", F.xxhash64("text").alias("key"))
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, data, bounds in rolling.text_blocks(batch.column(0)):
+                owner, hashes = terms(data, bounds)
+                found, number = np.unique(hashes, return_inverse=True)
+                pairs = np.unique(owner * max(1, len(found)) + number)
+                owner, number = pairs // max(1, len(found)), pairs % max(1, len(found))
+                toxic = np.bincount(number, marks[first + owner], minlength=len(found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.bincount(number, minlength=len(found))),
+                     pa.array(toxic.astype(np.int64))],
+                    ["term", "n", "toxic"],
+                )
+
+    found = sample.mapInArrow(seen, "term long, n long, toxic long").groupBy("term")
+    found = found.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
+    hashes, n, toxic = (found.column(name).to_numpy() for name in ("term", "n", "toxic"))
+    order = np.argsort(hashes.view(np.uint64))
+    vocabulary, n, toxic = Vocabulary(hashes.view(np.uint64)[order]), n[order], toxic[order]
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last number counts the documents.
+        total = np.zeros(len(vocabulary.hashes) + 1, dtype=np.int64)
+        for batch in batches:
+            total[-1] += batch.num_rows
+            for _, data, bounds in rolling.text_blocks(batch.column(0)):
+                total += np.bincount(vocabulary.count(data, bounds)[1], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
+
+    counted = documents.select("text").mapInArrow(spread, "term long, n long")
+    counted = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(n) + 1)
+    total[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in rolling.text_blocks(batch.column(0)):
                 rows = len(bounds) - 1
-                owner, term = terms(data, bounds, vocabulary)
-                order = np.argsort(owner, kind="stable")
-                parts = np.split(term[order], np.searchsorted(owner[order], np.arange(1, rows)))
+                owner, term, count = vocabulary.count(data, bounds)
+                ends = pa.array(np.searchsorted(owner, np.arange(rows + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(2).slice(first, rows), batch.column(1).slice(first, rows),
+                     pa.ListArray.from_arrays(ends, pa.array(term, pa.int32())),
+                     pa.ListArray.from_arrays(ends, pa.array(count, pa.int32()))],
+                    ["key", "label", "terms", "counts"],
+                )
+
+    rows = sample.mapInArrow(located, "key long, label int, terms array<int>, counts array<int>").toArrow()
+    marks = rows.column("label").to_numpy()
+    share = marks.mean() if len(marks) else 0.0
+    weights = (np.log(1 + total[-1] / (1 + total[:-1])) * (toxic + doubt * share) / (n + doubt)).astype(np.float32)
+    index = arranged(vocabulary, weights, rows)
+    del rows
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+    if not len(marks):
+        return Model(shared, np.array([0.0, 0.0, -30.0]))
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        order = np.argsort(index.keys)
+        for batch in batches:
+            place = order[np.searchsorted(index.keys, batch.column(2).to_numpy(), sorter=order)]
+            for first, data, bounds in rolling.text_blocks(batch.column(0)):
+                own = slice(first, first + len(bounds) - 1)
+                votes = index.votes(data, bounds, place[own])[1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(first, rows), pa.array(parts, pa.list_(pa.int32()))],
-                    ["label", "terms"],
+                    [pa.array(index.keys[place[own]]), pa.array(index.labels[place[own]], pa.int32()),
+                     pa.array(votes[:, 0]), pa.array(votes[:, 1])],
+                    ["key", "label", "toxic_share", "similarity"],
                 )
 
-    rows = sample.select("text", "label").mapInArrow(located, "label int, terms array<int>").collect()
-    rows.sort()
-    owner = np.repeat(np.arange(len(rows)), [len(r.terms) for r in rows])
-    term = np.array([t for r in rows for t in r.terms], dtype=np.int64)
-    every = vectors(owner, term, len(rows), idf) if len(idf) else np.zeros((len(rows), 0), np.float32)
-    marks = np.array([r.label for r in rows], dtype=np.int64)
-    useful = np.flatnonzero((every > 0).any(axis=1))
-    index = Index(vocabulary, idf, every[useful], marks[useful] if len(useful) else np.zeros(1, int))
-    if len(rows):
-        votes = np.zeros((len(rows), 2))
-        for part in np.array_split(np.arange(len(useful)), len(useful) // 1024 + 1):
-            if len(part):
-                votes[useful[part]] = index.votes(*index.nearest(every[useful[part]], part))
-        index.weights = labelled.logistic(votes, marks)
-    else:
-        index.weights = np.array([0.0, 0.0, -30.0])
-    return index
-
-
-def score(documents: DataFrame, index: Index) -> DataFrame:
-    """``doc_id``, ``score``, and as evidence ``terms`` found and the nearest examples' votes."""
+    votes = sample.mapInArrow(judged, "key long, label int, toxic_share double, similarity double").toArrow()
+    votes = votes.sort_by("key")
+    features = np.column_stack([votes.column(name).to_numpy() for name in ("toxic_share", "similarity")])
+    return Model(shared, labelled.logistic(features, votes.column("label").to_numpy()))
+
+
+def arranged(vocabulary: Vocabulary, weights: np.ndarray, rows: pa.Table) -> Index:
+    """The index of examples given as lists of ``terms`` and ``counts``, similar ones side by side."""
+    keys, marks = rows.column("key").to_numpy(), rows.column("label").to_numpy()
+    by_key = np.argsort(keys)
+    rank = np.empty(len(keys), dtype=np.int32)
+    rank[by_key] = np.arange(len(keys), dtype=np.int32)
+    keys, marks = keys[by_key], marks[by_key]
+    size = pc.list_value_length(rows.column("terms")).to_numpy().astype(np.int64)
+    term, count = (
+        np.concatenate([part.flatten().to_numpy() for part in rows.column(name).chunks] or [np.zeros(0, np.int32)])
+        for name in ("terms", "counts")
+    )
+    owner, size = np.repeat(rank, size), size[by_key]
+    order = np.arange(0)
+    if len(keys):
+        value = np.log1p(count, dtype=np.float32) * weights[term]
+        value /= lengths(owner, value, len(keys)).astype(np.float32)[owner]
+        order = np.lexsort((size, alike(owner, term, value, len(keys))))
+        del value
+    place = np.empty(len(keys), dtype=np.min_scalar_type(len(keys)))
+    place[order] = np.arange(len(keys))
+    by_term = np.argsort(term, kind="stable")
+    starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(weights))))
+    count = count[by_term].astype(np.min_scalar_type(count.max(initial=0)))
+    return Index(vocabulary, weights, starts, place[owner[by_term]], count, marks[order], keys[order])
+
+
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """``doc_id``, ``score``, and as evidence ``terms`` known and the nearest examples' votes."""
+    shared, curve = model.index, model.curve
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in rolling.text_blocks(batch.column(1)):
-                rows = len(bounds) - 1
-                votes = np.zeros((rows, 2))
-                owner, term = terms(data, bounds, index.vocabulary)
-                some, place = np.unique(owner, return_inverse=True)
-                if len(some):
-                    queries = vectors(place, term, len(some), index.idf)
-                    votes[some] = index.votes(*index.nearest(queries))
+                known, votes = shared.value.votes(data, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows),
-                     pa.array(labelled.probability(votes, index.weights)),
-                     pa.array(np.bincount(owner, minlength=rows), pa.int64()),
+                    [batch.column(0).slice(first, len(known)),
+                     pa.array(labelled.probability(votes, curve)), pa.array(known, pa.int64()),
                      pa.array(votes[:, 0]), pa.array(votes[:, 1])],
                     ["doc_id", "score", "terms", "toxic_share", "similarity"],
                 )

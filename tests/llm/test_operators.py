@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from eventlens.llm import (
@@ -13,6 +14,7 @@ from eventlens.llm import (
     jaccard_join,
     packing,
     quality,
+    rolling,
     secret_scan,
     suffix_dedup,
     toxicity,
@@ -206,3 +208,35 @@ def test_repeated_bytes_of_edited_copies_are_removed(spark):
                 gone.update(range(start, start + 100))
             seen.add(raw[start:start + 100])
         assert found[n] == bytes(b for at, b in enumerate(raw) if at not in gone), n
+
+
+def test_rare_insults_count(spark):
+    """An insult in one of a hundred toxic texts is looked up like a frequent one."""
+    rows = [(n, prose(n, 40) + (" grumblings" if n < 200 else " zopenco" if n < 204 else ""), int(n < 204)) for n in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fresh = spark.createDataFrame([(1, prose(2001, 40) + " zopenco"), (2, prose(2002, 40))], "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score(fresh, toxicity.fit(table.select("doc_id", "text"), table)).collect()}
+    assert found[1].score > 0.5 > found[2].score and found[2].terms > 0 and found[2].similarity > 0
+
+
+def test_nearest_examples_are_exact(spark, monkeypatch):
+    """Postings, common terms and bounds together find what comparing everything finds."""
+    monkeypatch.setattr(toxicity, "COMMON", 40)
+    rows = [(n, prose(n, 5 + n % 50), int(n % 5 == 0)) for n in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit(table.select("doc_id", "text"), table).index.value
+    index.__dict__.pop("common", None)
+    index.block = 8
+    vectors = np.zeros((len(index.labels), len(index.weights)))
+    vectors[index.examples, np.repeat(np.arange(len(index.weights)), np.diff(index.starts))] = index.values
+    texts = rolling.pa.array([prose(900 + n, 3 + n) for n in range(60)])
+    _, data, bounds = next(rolling.text_blocks(texts))
+    owner, term, count = index.vocabulary.count(data, bounds)
+    value = np.log1p(count) * index.weights[term]
+    value = (value / toxicity.lengths(owner, value, 60)[owner]).astype(np.float32)
+    queries = np.zeros((60, len(index.weights)))
+    queries[owner, term] = value
+    near, which = index.nearest(owner, term, value, 60)
+    every = queries @ vectors.T
+    assert np.allclose(near, -np.sort(-every, axis=1)[:, :15], atol=1e-5)
+    assert np.allclose(near, np.take_along_axis(every, which, axis=1), atol=1e-5)
