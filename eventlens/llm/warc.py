@@ -14,7 +14,8 @@ Rows with unusual content:
 
 * null html is an empty payload; a page without a url gets a urn of its id;
 * white space and control characters in a url are percent-encoded;
-* repeated rows are written as often as they occur; rows without an id fail;
+* repeated rows are written as often as they occur, and so are different pages
+  with the same id; rows without an id fail;
 * an empty table gives an empty manifest and no file.
 """
 
@@ -66,14 +67,14 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 
 
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload another page stores."""
+    """``page_id, digest, refers_to`` of the pages whose payload another page stores."""
     large = pages.where(F.octet_length("html") >= least_bytes).select(
         "page_id", F.unhex(F.sha1("html")).alias("digest")
     )
     stored = large.groupBy("digest").agg(
         F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")
     ).where("least < refers_to").drop("least")
-    return large.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return large.join(stored, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to")
 
 
 def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, least_bytes: int = 1000,
@@ -85,10 +86,9 @@ def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, least_bytes
     steps = F.array(*(F.lit((n + 1) / shards) for n in range(shards - 1))) if shards > 1 else F.array(F.lit(1.0))
     cuts = pages.agg(F.percentile_approx("page_id", steps, F.lit(10_000))).first()[0] or []
     shard = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut < F.col("page_id")))
-    # The note that a page is a revisit travels as a row of its own and sorts before the page.
-    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(
-        revisits(pages, least_bytes), allowMissingColumns=True
-    )
+    # The note that a payload of a page is stored elsewhere travels as a row of its own and sorts
+    # before the page.  It names the payload, as pages that share an id may differ.
+    rows = pages.unionByName(revisits(pages, least_bytes), allowMissingColumns=True)
     rows = rows.withColumn("shard", shard).repartitionById(shards, F.col("shard"))
     rows = rows.sortWithinPartitions("shard", "page_id", F.desc_nulls_last("refers_to"), "url", "html")
 
@@ -96,7 +96,8 @@ def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, least_bytes
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         done: list[tuple] = []
-        out = name = temporary = digest = note = current = None
+        out = name = temporary = digest = noted = current = None
+        notes: dict[bytes, int] = {}
         number = records = size = 0
 
         def close() -> None:
@@ -109,10 +110,12 @@ def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, least_bytes
 
         try:
             for batch in batches:
-                for page_id, url, html, refers_to, part in zip(*batch.columns, strict=True):
+                for page_id, url, html, refers_to, part, payload_digest in zip(*batch.columns, strict=True):
                     page = page_id.as_py()
                     if refers_to.is_valid:
-                        note = (page, refers_to.as_py())
+                        if page != noted:
+                            noted, notes = page, {}
+                        notes[payload_digest.as_py()] = refers_to.as_py()
                         continue
                     if part.as_py() != current or size >= roll_bytes:
                         close()
@@ -122,9 +125,10 @@ def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, least_bytes
                         temporary = f"{root}/.{name}.{uuid.uuid4().hex}"
                         out, digest = store.open_output_stream(temporary, compression=None), hashlib.sha256()
                         records = size = 0
-                    other = note[1] if note and note[0] == page else None
+                    payload = html.as_py().encode()
+                    other = notes.get(hashlib.sha1(payload).digest()) if page == noted else None
                     packer = zlib.compressobj(level, zlib.DEFLATED, 31)
-                    packed = packer.compress(record(page, url.as_py(), html.as_py().encode(), other, date))
+                    packed = packer.compress(record(page, url.as_py(), payload, other, date))
                     packed += packer.flush()
                     out.write(packed)
                     digest.update(packed)
@@ -141,7 +145,7 @@ def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, least_bytes
             ["file", "records", "bytes", "sha256"],
         )
 
-    rows.select("page_id", "url", "html", "refers_to", "shard").mapInArrow(run, MANIFEST).write.parquet(
+    rows.select("page_id", "url", "html", "refers_to", "shard", "digest").mapInArrow(run, MANIFEST).write.parquet(
         f"{folder}/manifest"
     )
 

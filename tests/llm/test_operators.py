@@ -240,3 +240,13 @@ def test_nearest_examples_are_exact(spark, monkeypatch):
     every = queries @ vectors.T
     assert np.allclose(near, -np.sort(-every, axis=1)[:, :15], atol=1e-5)
     assert np.allclose(near, np.take_along_axis(every, which, axis=1), atol=1e-5)
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    """Only the payload that another page stores becomes a revisit."""
+    copied, other, third = "<p>a</p>" * 200, "<p>b</p>" * 200, "<p>c</p>" * 200
+    rows = [(1, "u", copied), (1, "v", other), (1, "w", third), (2, "x", copied), (3, "y", third)]
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/all")
+    back = {r.url: r for r in warc.read(spark, f"{tmp_path}/all").collect()}
+    assert {url: r.refers_to for url, r in back.items()} == {"u": 2, "v": None, "w": 3, "x": None, "y": None}
+    assert bytes(back["v"].payload).decode() == other
