@@ -15,6 +15,7 @@ a-z.  They are compared by 64-bit hashes.
 Rows with unusual content:
 
 * a document with null or empty text has no words and no match;
+* documents without an id, or with the same id, stay rows of their own;
 * an item with fewer words than the window is one window of its own length,
   and one without words matches nothing;
 * repeated items, and items that share windows, are all reported; an item
@@ -29,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import rolling
@@ -39,7 +40,7 @@ PART_CHARS = 16_000_000
 
 MATCH = "struct<item_id:string,words:int,at:int>"
 SCHEMA = (
-    "doc_id long, n_words long, spans array<struct<start:int,end:int>>, "
+    "doc_id long, key string, n_words long, spans array<struct<start:int,end:int>>, "
     f"matches array<{MATCH}>"
 )
 ARROW_SPAN = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -202,6 +203,11 @@ def search_shard(data: np.ndarray, bounds: np.ndarray, items: Items) -> tuple:
     return words.counts, spans, matches
 
 
+def row_key() -> Column:
+    """Id and content of a document; rows that share both have the same matches."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.sha1("text"))
+
+
 def find(
     documents: DataFrame, items: DataFrame, window: int = 13, part_chars: int = PART_CHARS
 ) -> DataFrame:
@@ -212,6 +218,11 @@ def find(
     with its length in words and its position.  Items go to the workers in
     parts of bounded size; one part is searched without any shuffle.
     """
+    return _find(documents, items, window, part_chars).drop("key")
+
+
+def _find(documents: DataFrame, items: DataFrame, window: int, part_chars: int) -> DataFrame:
+    """The result of ``find``, with the key of each row."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = chars // part_chars + 1
@@ -219,16 +230,24 @@ def find(
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else items
         prepared = prepare([tuple(row) for row in own.collect()], window)
-        one = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        one = documents.select(F.col("doc_id").cast("long"), "text", row_key().alias("key")).mapInArrow(
             _searcher(prepared), SCHEMA
         )
+        one = one.withColumn("part", F.lit(part))
         found = one if found is None else found.unionAll(one)
     if parts > 1:
-        found = found.groupBy("doc_id").agg(
+        # Equal rows count once in each part, and are told apart again at the end.
+        found = found.groupBy("key", "part").agg(
+            F.count("*").alias("rows"),
+            *(F.first(name).alias(name) for name in ("doc_id", "n_words", "spans", "matches")),
+        )
+        found = found.groupBy("key").agg(
+            F.max("rows").alias("rows"),
+            F.max("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.flatten(F.collect_list("matches")).alias("matches"),
-        )
+        ).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     covered = F.aggregate(
         F.array_sort("spans"),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("last")),
@@ -239,7 +258,9 @@ def find(
         ),
         lambda so_far: so_far.n.cast("long"),
     )
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), "matches")
+    return found.select(
+        "doc_id", "key", "n_words", covered.alias("n_hit"), F.array_sort("matches").alias("matches")
+    )
 
 
 def _searcher(items: Items | None):
@@ -253,9 +274,9 @@ def _searcher(items: Items | None):
                     words = rolling.words(data, bounds, rolling.ALPHANUMERIC)
                     counts, spans, matches = words.counts, [[]] * rows, [[]] * rows
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows), pa.array(counts, pa.int64()),
+                    [batch.column(0).slice(first, rows), batch.column(2).slice(first, rows), pa.array(counts, pa.int64()),
                      pa.array(spans, ARROW_SPAN), pa.array(matches, ARROW_MATCH)],
-                    ["doc_id", "n_words", "spans", "matches"],
+                    ["doc_id", "key", "n_words", "spans", "matches"],
                 )
 
     return run
@@ -271,6 +292,6 @@ def contaminated(found: DataFrame, percent: int = 5) -> DataFrame:
 
 def remove(documents: DataFrame, items: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    found = contaminated(find(documents, items, window), percent)
-    affected = found.where("contaminated").select(F.col("doc_id").alias("affected_id"))
-    return documents.join(affected, documents["doc_id"] == affected["affected_id"], "left_anti")
+    found = contaminated(_find(documents, items, window, PART_CHARS), percent)
+    affected = found.where("contaminated").select(F.col("key").alias("affected"))
+    return documents.join(affected, row_key() == F.col("affected"), "left_anti")

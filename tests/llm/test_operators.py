@@ -250,3 +250,17 @@ def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
     back = {r.url: r for r in warc.read(spark, f"{tmp_path}/all").collect()}
     assert {url: r.refers_to for url, r in back.items()} == {"u": 2, "v": None, "w": 3, "x": None, "y": None}
     assert bytes(back["v"].payload).decode() == other
+
+
+def test_documents_without_their_own_id_are_told_apart(spark):
+    """Missing and repeated ids give the same rows however the test items are cut."""
+    passage, clean = prose(31, 30), prose(32, 30)
+    rows = [(None, passage), (None, clean), (None, clean), (5, passage), (5, clean), (None, passage), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage), (2, prose(33, 20)), (3, passage)], "item_id long, text string")
+    whole, parts = (
+        sorted(map(str, decontaminate.find(table, items, part_chars=size).collect())) for size in (10**6, 40)
+    )
+    assert whole == parts and len(whole) == len(rows)
+    kept = decontaminate.remove(table, items).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, table.where("text is null or text = '" + clean + "'").collect()))
