@@ -11,9 +11,10 @@ from eventlens import session
 from eventlens.llm import (
     block_dedup,
     decontaminate,
-    fingerprints,
     jaccard_join,
     packing,
+    phrases,
+    pieces,
     quality,
     secret_scan,
     suffix_dedup,
@@ -75,37 +76,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how they follow an edit.
-
-    The edit replaces the second half of a text by the start of the next
-    document, which shows how a fingerprint tells a revised document from an
-    unrelated one.
-    """
-    texts = table(spark, data_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    )
-    made = {"fingerprint": fingerprints.fingerprint(F.col("text"))}
-    pairs = fingerprints.with_next(texts, made, ["text", "fingerprint"])
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(
-        F.substring(F.col("text"), F.lit(1), size - half),
-        F.substring(F.col("next_text"), F.lit(1), half),
-    )
-    pairs = pairs.select(
-        "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"),
-        "fingerprint", "next_fingerprint",
-    ).withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
-    own = F.col("fingerprint")
-    return pairs.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-        "edited_fingerprint",
-        fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
@@ -155,3 +125,23 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """What is left of each document without strings of 100 bytes that came before."""
     kept = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.top(phrases.collocations(table(spark, data_dir, "documents"))).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, and the texts that these ids decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = table(spark, data_dir, "documents").select(
+        "doc_id", pieces.encode(F.col("text"), model).alias("ids")
+    )
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
