@@ -1,11 +1,13 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
 Terms are words and their first letters, so that an inflected insult still
-resembles its other forms.  Every term of the examples counts, however rare, so
-small languages and rare insults are looked up like all others.  A term weighs
-more the fewer documents of the whole corpus have it, and the larger the toxic
-share of the examples with it.  The share is drawn towards that of all
-examples, so a term seen once says little and none weighs nothing.
+resembles its other forms.  A term counts if toxic examples have it more often
+than others do, however rare it is, so small languages and rare insults are
+looked up like all others.  Words that toxic and other texts share would only
+make every example a little similar to every text.  A term weighs more the fewer
+documents of the whole corpus have it, and the larger the toxic share of the
+examples with it.  The share is drawn towards that of all examples, so a term
+seen once says less than one seen often.
 
 The examples lie in an inverted index.  Only the postings of a text's own terms
 are read.  The commonest terms, which most texts have, are kept as a table cut
@@ -38,11 +40,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import labelled, rolling
+from eventlens.llm.components import stored
 
 #: Lengths in bytes of the word beginnings that count as terms, beside the whole word.
 BEGINNINGS = (4, 5, 6, 8)
 #: So many of the commonest terms are kept as a table instead of postings.
-COMMON = 2048
+COMMON = 1024
 #: Texts that are compared with the examples at once.
 QUERIES = 256
 
@@ -170,18 +173,25 @@ class Index:
         # The small addition outweighs the rounding of the sums.
         bounds = np.maximum.reduceat(rare, np.arange(0, len(table), self.block), axis=1) + dense @ tops.T + 1e-5
         near = np.full(rare.shape, -1, dtype=np.float32)
-        wanted = bounds >= bounds.max(axis=1, keepdims=True)
-        unread = np.ones(bounds.shape, dtype=bool)
-        for _ in range(2):
+
+        def read(wanted: np.ndarray, least: np.ndarray | None = None) -> None:
+            """Similarities to the wanted blocks; ``least`` gets the last neighbour found in a text's block."""
             for number in np.flatnonzero(wanted.any(axis=0)):
                 texts = np.flatnonzero(wanted[:, number])
                 own = slice(number * self.block, (number + 1) * self.block)
-                near[texts, own] = rare[texts, own] + dense[texts] @ table[own].T
-            if leave_out is not None:
-                near[np.arange(rows), leave_out] = -1
-            unread &= ~wanted
-            least = np.partition(near, -most, axis=1)[:, -most]
-            wanted = unread & (bounds >= least[:, None])
+                found = rare[texts, own] + dense[texts] @ table[own].T
+                if leave_out is not None:
+                    place = leave_out[texts] - own.start
+                    inside = np.flatnonzero((place >= 0) & (place < found.shape[1]))
+                    found[inside, place[inside]] = -1
+                near[texts, own] = found
+                if least is not None and found.shape[1] >= most:
+                    least[texts] = np.partition(found, -most, axis=1)[:, -most]
+
+        best, least = np.zeros(bounds.shape, dtype=bool), np.full(rows, -1, dtype=np.float32)
+        best[np.arange(rows), bounds.argmax(axis=1)] = True
+        read(best, least)
+        read(~best & (bounds >= least[:, None]))
         which = np.sort(np.argpartition(near, -most, axis=1)[:, -most:], axis=1)
         best = np.take_along_axis(near, which, axis=1)
         order = np.argsort(-best, axis=1, kind="stable")
@@ -243,15 +253,18 @@ def fit(
     label: str = "toxic",
     most_examples: int = 20_000,
     doubt: float = 5,
+    least_lift: float = 1.3,
 ) -> Model:
-    """Build the index from at most ``most_examples`` labelled documents, with all their terms.
+    """Build the index from at most ``most_examples`` labelled documents.
 
     The toxic share of a term's examples is taken as if ``doubt`` more examples
-    with the average share had the term.
+    with the average share had the term.  The term counts if its share is
+    ``least_lift`` times the average one or more.
     """
     sample = labelled.sample(documents, labels, label, most_examples)
     sample = sample.groupBy("text").agg(F.max("label").alias("label"))
-    sample = sample.select("text", "label", F.xxhash64("text").alias("key"))
+    sample = stored(sample.select("text", "label", F.xxhash64("text").alias("key")), "examples")
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,7 +282,9 @@ def fit(
                 )
 
     found = sample.mapInArrow(seen, "term long, n long, toxic long").groupBy("term")
-    found = found.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
+    found = found.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    telling = (F.col("toxic") + doubt * share) / (F.col("n") + doubt) >= least_lift * share
+    found = found.where((F.col("toxic") > 0) & telling).toArrow()
     hashes, n, toxic = (found.column(name).to_numpy() for name in ("term", "n", "toxic"))
     order = np.argsort(hashes.view(np.uint64))
     vocabulary, n, toxic = Vocabulary(hashes.view(np.uint64)[order]), n[order], toxic[order]
@@ -304,7 +319,6 @@ def fit(
 
     rows = sample.mapInArrow(located, "key long, label int, terms array<int>, counts array<int>").toArrow()
     marks = rows.column("label").to_numpy()
-    share = marks.mean() if len(marks) else 0.0
     weights = (np.log(1 + total[-1] / (1 + total[:-1])) * (toxic + doubt * share) / (n + doubt)).astype(np.float32)
     index = arranged(vocabulary, weights, rows)
     del rows
