@@ -22,19 +22,25 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
+#: The score of neighbours that don't make a piece.
+NEVER = float("-inf")
 
 #: What a worker remembers: words, the characters that such a word may have, and pairs of pieces.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 40
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 300_000
+#: Texts that a worker handles at once.
+ROWS = 256
 
 _MODELS: dict[str, PieceModel] = {}
 
@@ -87,13 +93,14 @@ class PieceModel:
 
         model = SentencePieceProcessor(model_file=path)
         self.normalize = model.normalize
-        self.end = np.array([model.eos_id()], dtype="<i4").tobytes()
+        self.end = array("i", [model.eos_id()]).tobytes()
         self.unknown = model.unk_id()
         self.bytes_from: dict[int, int] = {}
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.surface: list[bytes] = []
         self.blank_first: set[int] = set()
+        self.silent: set[int] = set()
         self.automaton = Automaton()
         for n in range(model.get_piece_size()):
             piece = model.id_to_piece(n)
@@ -103,6 +110,7 @@ class PieceModel:
                 self.bytes_from[int(piece[3:5], 16)] = n
                 self.surface.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(n):
+                self.silent.add(n)
                 self.surface.append(b"")
             elif model.is_unknown(n):
                 self.surface.append(" ⁇ ".encode())
@@ -125,13 +133,17 @@ class PieceModel:
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by its definition: merge the best neighbours first."""
         parts = list(text)
-        while True:
-            scores = [self.scores.get(a + b) for a, b in zip(parts, parts[1:], strict=False)]
-            known = [score for score in scores if score is not None]
-            if not known:
-                return parts
-            best = scores.index(max(known))
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        score = self.scores.get
+        scores = [score(a + b, NEVER) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > NEVER:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
+        return parts
 
     def compatible(self, before: str, piece: str) -> bool:
         """Whether ``piece`` can follow ``before``, which is empty at the start."""
@@ -150,7 +162,7 @@ class PieceModel:
         """The pieces of ``text``, and single characters where no piece has them."""
         # Matches come by their ends, so the longest one at each start is kept.
         longest = {last - size: piece for last, (size, piece) in self.automaton.iter(text)}
-        failed = bytearray(len(text) // 8 + 1)
+        failed = b""
         fits, shorter = self.fits, self.shorter
         taken: list[str] = []
         at, before = 0, ""
@@ -158,7 +170,7 @@ class PieceModel:
         while at < len(text):
             while piece:
                 end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1:
+                if not failed or not failed[end >> 3] >> (end & 7) & 1:
                     fit = fits.get((before, piece))
                     if fit or fit is None and self.compatible(before, piece):
                         break
@@ -168,6 +180,7 @@ class PieceModel:
                 at, before = end, piece
                 piece = longest.get(at) or text[at:at + 1]
             else:
+                failed = failed or bytearray(len(text) // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = taken.pop()
                 at -= len(piece)
@@ -176,15 +189,17 @@ class PieceModel:
         return taken
 
     def encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self.pieces(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.bytes_from:
-                ids += [self.bytes_from[byte] for byte in piece.encode()]
-            else:
-                ids.append(self.unknown)
-        return np.array(ids, dtype="<i4").tobytes()
+        found = self.pieces(word)
+        try:
+            return array("i", map(self.ids.__getitem__, found)).tobytes()
+        except KeyError:
+            return array("i", chain.from_iterable(map(self.ids_of, found))).tobytes()
+
+    def ids_of(self, piece: str) -> list[int]:
+        """The id of a piece, or those of the bytes of a character that no piece has."""
+        if piece in self.ids:
+            return [self.ids[piece]]
+        return [self.bytes_from[byte] for byte in piece.encode()] if self.bytes_from else [self.unknown]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text and the end id, as packed 32-bit integers."""
@@ -192,9 +207,13 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of any ids; bytes that are no UTF-8 become replacement characters."""
-        text = b"".join(map(self.surface.__getitem__, ids))
-        first = next((n for n in ids if self.surface[n]), None)
-        return text[first in self.blank_first:].decode(errors="replace_bytes")
+        while ids and ids[-1] in self.silent:
+            ids.pop()
+        parts = [ids]
+        if not self.silent.isdisjoint(ids):  # bytes on both sides of such an id make no character
+            parts = [list(part) for silent, part in groupby(ids, self.silent.__contains__) if not silent]
+        text = "".join([b"".join(map(self.surface.__getitem__, part)).decode(errors="replace_bytes") for part in parts])
+        return text[1:] if parts[0] and parts[0][0] in self.blank_first else text
 
 
 def model(path: str) -> PieceModel:
@@ -204,26 +223,37 @@ def model(path: str) -> PieceModel:
     return _MODELS[path]
 
 
-def encode(text: Column, path: str) -> Column:
-    """``array<int>``: the ids of each text under the model file, with an end id."""
+def encode(texts: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids`` for ``doc_id, text``: the ids under the model file, with an end id."""
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = model(path).encode
-        found = [encode_text(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        values = pa.array(np.frombuffer(b"".join(found), dtype="<i4"))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        for part in small(batches):
+            found = [encode_text(text.as_py() or "") for text in part.column(1)]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype="<i4"))
+            )
+            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
-    return ids(text)
+    return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
-def decode(ids: Column, path: str) -> Column:
-    """The text of each ``array<int>`` of ids; null for null."""
+def decode(encoded: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids, text`` for ``doc_id, ids``: the text that the ids stand for; null for null."""
 
-    @F.arrow_udf("string")
-    def text(rows: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_ids = model(path).decode
-        return pa.array([None if row is None else decode_ids(row) for row in rows.to_pylist()], pa.string())
+        for part in small(batches):
+            texts = [decode_ids(ids.as_py()) if ids.is_valid else None for ids in part.column(1)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(
+        run, "doc_id long, ids array<int>, text string"
+    )
+
 
-    return text(ids)
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that few texts are in memory in several forms."""
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))

@@ -137,11 +137,9 @@ def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as SentencePiece ids, and the texts that these ids decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = table(spark, data_dir, "documents").select(
-        "doc_id", pieces.encode(F.col("text"), model).alias("ids")
-    )
-    written = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    decoded = pieces.decode(pieces.encode(table(spark, data_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -129,12 +129,11 @@ def odd_texts() -> list[str | None]:
 def test_piece_ids_equal_the_library(spark, odd_texts):
     library = SentencePieceProcessor(model_file=MODEL)
     documents = documents_of(spark, [(text, None) for text in odd_texts])
-    ids = documents.select("doc_id", pieces.encode("text", MODEL).alias("ids"))
-    found = {row.doc_id: row for row in ids.select("*", pieces.decode("ids", MODEL).alias("decoded")).collect()}
+    found = {row.doc_id: row for row in pieces.decode(pieces.encode(documents, MODEL), MODEL).collect()}
     for n, text in enumerate(odd_texts):
         expected = library.encode(text or "", add_eos=True)
-        assert (found[n].ids, found[n].decoded) == (expected, library.decode(expected)), repr(text)
-    assert documents.limit(0).select(pieces.encode("text", MODEL)).count() == 0
+        assert (found[n].ids, found[n].text) == (expected, library.decode(expected)), repr(text)
+    assert pieces.encode(documents.limit(0), MODEL).count() == 0
 
 
 def test_any_ids_decode_like_the_library():
