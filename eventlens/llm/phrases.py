@@ -7,12 +7,13 @@ last word's counter in the stripe of the words before), how often a prefix
 occurs (the sum of its stripe), and the most frequent longer phrase that
 contains it.
 
-A phrase is at most as frequent as each part of it.  So a first pass counts
-words and word pairs by hash, and only windows all of whose pairs may be
-frequent enter stripes by name.  What follows a prefix otherwise is summed up
-under an empty word, which no text has, so that prefix totals stay exact.  The
-pairs are known to the second pass through a filter of bounded size.  It never
-misses a frequent pair, and what else it lets through is counted and dropped.
+A phrase is at most as frequent as each part of it.  So phrases are first
+counted by hash, one length after the other, and only those whose two shorter
+parts may be frequent.  The frequent ones enter stripes by name.  What follows a
+prefix otherwise is summed up under an empty word, which no text has, so that
+prefix totals stay exact.  The frequent hashes of a length are shared as a filter
+of bounded size.  It never misses one, and what else it lets through is counted
+and dropped.
 
 Counters are added per (prefix, next word), after each task has added its own,
 so no stripe of a common prefix has to fit into one task.
@@ -30,6 +31,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -44,7 +46,7 @@ from eventlens.llm.components import stored
 #: The longest phrase in words.
 LONGEST = 4
 #: Words that a task takes up before it sends their stripes.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 #: Bits of the filter for each frequent word or pair, and its size limits as powers of two.
 BITS_PER_ENTRY, LEAST_BITS, MOST_BITS = 16, 20, 29
 
@@ -94,38 +96,55 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     yield from own.values()
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + (second ^ second >> np.uint64(29))
+def joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of phrases, from the hash of all but the last word and that word's hash."""
+    mixed = before * np.uint64(0x9E3779B97F4A7C15) + (word ^ word >> np.uint64(29))
     mixed ^= mixed >> np.uint64(32)
     return mixed * np.uint64(0xD6E8FEB86659FD93)
 
 
-def pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places where two words follow each other, their distinct pairs, and the pair at each place."""
-    at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-    distinct, which = np.unique(words[at] << 32 | words[at + 1], return_inverse=True)
-    return at, distinct, which
+def maybe_frequent(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - (len(known) * 8 - 1).bit_length())
+    return known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def frequent(texts: DataFrame, least: int) -> Broadcast:
-    """A filter of the hashes of words and pairs that occur ``least`` times or more.
+@dataclass
+class Phrases:
+    """All occurrences of a block's phrases of one length.
 
-    It has 16 bits per entry, up to 64 MB in all.
+    ``at`` is where each one starts, ``which`` numbers its phrase, and
+    ``hashes`` belong to these numbers.
     """
 
-    def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words, hashes = block.words(), block.hashes()
-            _, distinct, which = pairs(words)
-            of_pairs = pair_hashes(hashes[distinct >> 32], hashes[distinct & 0xFFFFFFFF])
-            found = np.concatenate([hashes[1:], of_pairs]).view(np.int64)
-            counts = np.concatenate([
-                np.bincount(words, minlength=len(hashes))[1:], np.bincount(which, minlength=len(distinct))
-            ])
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["hash", "n"])
-
-    counted = texts.mapInArrow(count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    known = stored(counted.where(F.col("n") >= least).select("hash"), "frequent_phrases")
+    at: np.ndarray
+    which: np.ndarray
+    hashes: np.ndarray
+
+    def kept(self, known: np.ndarray) -> Phrases:
+        """Those that may be frequent."""
+        usual = maybe_frequent(self.hashes, known)
+        own = usual[self.which]
+        return Phrases(self.at[own], (np.cumsum(usual) - 1)[self.which[own]], self.hashes[usual])
+
+    def longer(self, words: np.ndarray, of_words: np.ndarray, size: int) -> tuple[Phrases, np.ndarray]:
+        """Phrases of one more word whose two parts of ``size`` words are both among these.
+
+        Also returns the number of the shorter phrase and of the last word of each.
+        """
+        own = np.flatnonzero(np.diff(self.at) == 1)
+        steps, which = np.unique(self.which[own] << 32 | words[self.at[own] + size], return_inverse=True)
+        return Phrases(self.at[own], which, joined(self.hashes[steps >> 32], of_words[steps & 0xFFFFFFFF])), steps
+
+
+def words_of(block: Block) -> tuple[np.ndarray, np.ndarray, Phrases]:
+    """The block's word numbers, their hashes, and its words as phrases."""
+    words, hashes = block.words(), block.hashes()
+    at = np.flatnonzero(words)
+    return words, hashes, Phrases(at, words[at], hashes)
+
+
+def bit_filter(known: DataFrame) -> np.ndarray:
+    """A filter of hashes with 16 bits per entry, up to 64 MB in all."""
     bits = min(max((known.count() * BITS_PER_ENTRY).bit_length(), LEAST_BITS), MOST_BITS)
     place = F.shiftrightunsigned("hash", 64 - bits)
     chunks = known.groupBy(F.bitmap_bucket_number(place + 1).alias("chunk")).agg(
@@ -135,12 +154,27 @@ def frequent(texts: DataFrame, least: int) -> Broadcast:
     for row in chunks.toLocalIterator():
         start = (row.chunk - 1) * len(row.bits)
         whole[start:start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)[:len(whole) - start]
-    return texts.sparkSession.sparkContext.broadcast(whole)
+    return whole
 
 
-def maybe_frequent(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - (len(known) * 8 - 1).bit_length())
-    return known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+def frequent(texts: DataFrame, least: int) -> list[Broadcast]:
+    """A filter for each phrase length: hashes of the phrases that occur ``least`` times or more."""
+    known: list[Broadcast] = []
+
+    def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words, hashes, found = words_of(block)
+            for size, usual in enumerate(known, 1):
+                found, _ = found.kept(usual.value).longer(words, hashes, size)
+            sums = np.bincount(found.which, minlength=len(found.hashes))
+            some = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(found.hashes[some].view(np.int64)), pa.array(sums[some])], ["hash", "n"])
+
+    for _ in range(LONGEST):
+        counted = texts.mapInArrow(count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        usual = stored(counted.where(F.col("n") >= least).select("hash"), "frequent_phrases")
+        known = [*known, texts.sparkSession.sparkContext.broadcast(bit_filter(usual))]
+    return known
 
 
 def stripes(texts: DataFrame, least: int) -> DataFrame:
@@ -152,38 +186,31 @@ def stripes(texts: DataFrame, least: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            words, hashes = block.words(), block.hashes()
+            words, hashes, found = words_of(block)
             names = [word.decode() for word in block.numbers]
             names[0] = ""
-            counts = np.bincount(words, minlength=len(names))
-            counts[0] = 0
-            kept = maybe_frequent(hashes, known.value)
-            kept[0] = False
-            counts[0] = counts[~kept].sum()
-            kept[0] = True
-            yield stripe_rows(block.lang, [""], np.zeros(kept.sum(), int), np.flatnonzero(kept), counts[kept], names)
-
-            at, distinct, which = pairs(words)
-            usual = maybe_frequent(pair_hashes(hashes[distinct >> 32], hashes[distinct & 0xFFFFFFFF]), known.value)
-            goes_on = np.zeros(len(words), dtype=bool)
-            goes_on[at[usual[which]]] = True
-            kept[0] = False
-            prefixes = names
-            at = np.flatnonzero(kept[words])
-            own = words[at]
-            for _ in range(LONGEST - 1):
-                # Every occurrence of a prefix ends at ``at``; some go on with a counted word.
-                following = np.where(goes_on[at], words[np.minimum(at + 1, len(words) - 1)], 0)
-                steps, which, sums = np.unique(own << 32 | following, return_inverse=True, return_counts=True)
-                before, after = steps >> 32, steps & 0xFFFFFFFF
-                yield stripe_rows(block.lang, prefixes, before, after, sums, names)
-                longer = following > 0
-                at, own = at[longer] + 1, which[longer]
-                numbers, own = np.unique(own, return_inverse=True)
+            prefixes, before, after = [""], np.zeros(len(names), np.int64), np.arange(len(names))
+            totals = np.array([len(found.at)])
+            for size, usual in enumerate(known, 1):
+                # What follows a prefix without being frequent with it is summed up under no word.
+                sums = np.bincount(found.which, minlength=len(found.hashes))
+                kept = maybe_frequent(found.hashes, usual.value) & (sums > 0)
+                rest = totals - np.bincount(before[kept], sums[kept], minlength=len(prefixes)).astype(np.int64)
+                open_ended = np.flatnonzero(rest)
+                yield stripe_rows(
+                    block.lang, prefixes, np.append(before[kept], open_ended),
+                    np.append(after[kept], np.zeros(len(open_ended), np.int64)), np.append(sums[kept], rest[open_ended]), names,
+                )
+                usual_ones = np.flatnonzero(maybe_frequent(found.hashes, usual.value))
                 prefixes = [
-                    f"{prefixes[b]} {names[a]}"
-                    for b, a in zip(before[numbers].tolist(), after[numbers].tolist(), strict=True)
+                    f"{prefixes[b]} {names[a]}" if size > 1 else names[a]
+                    for b, a in zip(before[usual_ones].tolist(), after[usual_ones].tolist(), strict=True)
                 ]
+                found = found.kept(usual.value)
+                totals = np.bincount(found.which, minlength=len(prefixes))
+                if size < LONGEST:
+                    found, steps = found.longer(words, hashes, size)
+                    before, after = steps >> 32, steps & 0xFFFFFFFF
 
     return texts.mapInArrow(send, "lang string, prefix string, next string, n long").groupBy(
         "lang", "prefix", "next"
