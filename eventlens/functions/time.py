@@ -81,7 +81,7 @@ _EPOCH = "1970-01-01 00:00:00"
 
 
 # A web-log time stamp: day, numeric month, year, then hour, minute, second.
-LOG_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+LOG_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})\z"
 
 
 def log_time(field: str | Column) -> Column:

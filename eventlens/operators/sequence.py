@@ -182,3 +182,24 @@ def prior_max(
         .withColumn(out_col, F.greatest("_in_max", "_carry"))
         .drop("_in_max", "_carry", BUCKET)
     )
+
+
+def previous_match(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    width: int,
+    is_target: Column,
+    fields: Sequence[str],
+    out_col: str = "previous",
+) -> DataFrame:
+    """Add the last earlier row of the group that satisfies ``is_target``, as a struct of ``fields``.
+
+    It is ``next_match`` on the reversed order, so ``order`` holds numeric
+    columns.  Buckets are ``width`` units of the first one.
+    """
+    reverse = [f"_back{n}" for n in range(len(order))]
+    turned = df.select("*", *[(-F.col(c)).alias(name) for c, name in zip(order, reverse, strict=True)])
+    found = next_match(turned, group, reverse, time_bucket(reverse[0], width), is_target, fields, out_col)
+    picked = F.struct(*[F.col(f"{out_col}.{name}").alias(name) for name in fields])
+    return found.withColumn(out_col, F.when(F.col(out_col).isNotNull(), picked)).drop(*reverse)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.predicates import has_tx_id
-from eventlens.functions.time import event_time_seconds
+from eventlens.functions.predicates import has_tx_id, is_exactly
+from eventlens.functions.time import duration_seconds, event_time_seconds
 from eventlens.operators.dedupe import one_per_key
+from eventlens.operators.sequence import position_in_group, previous_match, previous_rows, time_bucket
 from eventlens.plans.ads import ranked_clicks
 from eventlens.plans.logins import login_fail_pairs
 from eventlens.plans.orders import order_pay_timeout
-from eventlens.sources.tables import read_behavior, read_marketing, read_orders, read_receipts
+from eventlens.sources.tables import read_behavior, read_logins, read_marketing, read_orders, read_receipts
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +140,101 @@ def visit_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
         F.count_distinct(F.when(viewed, F.col("item_id"))).alias("items"),
         F.count_if(F.col("behavior").eqNullSafe("buy")).alias("purchases"),
     ).drop("_visit")
+
+
+def purchases_after(spark: SparkSession, data_dir: str, marks: DataFrame, fields: list[str]) -> DataFrame:
+    """Each purchase with the user's last mark at or before it: ``user_id`` and the mark's ``fields``.
+
+    ``marks`` has ``user_id, epoch_s, seq`` and ``fields``.  Purchases without
+    an earlier mark are left out.
+    """
+    buys = one_per_key(
+        read_behavior(spark, data_dir).where(is_exactly("behavior", "buy")).select("seq", "user_id", "epoch_s")
+    )
+    events = marks.select("user_id", "epoch_s", "seq", *fields, F.lit(0).alias("_buy")).unionByName(
+        buys.withColumn("_buy", F.lit(1)), allowMissingColumns=True
+    )
+    found = previous_match(events, ["user_id"], ["epoch_s", "_buy", "seq"], 3600, F.col("_buy") == 0, fields, "_mark")
+    return found.where("_buy = 1 and _mark is not null").select("user_id", "_mark.*")
+
+
+def ad_performance(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
+    """Per ad: clicks within the fraud cap, people reached, and the purchases that followed.
+
+    A purchase is credited to the user's last such click on any ad before it.
+    """
+    ranked = ranked_clicks(spark, data_dir).select("seq", "user_id", "ad_id", "epoch_s", "pos")
+    passed = F.col("pos") <= cap
+    clicks = ranked.groupBy("ad_id").agg(
+        F.count_if(passed).alias("clicks"), F.count_if(~passed).alias("blocked_clicks"),
+        F.count_distinct(F.when(passed, F.col("user_id"))).alias("clickers"),
+    )
+    marks = ranked.where(passed).withColumn("clicked_ad", F.col("ad_id"))
+    bought = purchases_after(spark, data_dir, marks, ["clicked_ad"]).groupBy(F.col("clicked_ad").alias("ad_id")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers")
+    )
+    return clicks.join(bought, "ad_id", "left").na.fill(0, ["purchases", "buyers"]).withColumn(
+        "conversion", F.coalesce(F.try_divide("buyers", "clickers"), F.lit(0.0))
+    )
+
+
+def account_takeovers(
+    spark: SparkSession, data_dir: str, within: str = "2 seconds", bucket_seconds: int = 60
+) -> DataFrame:
+    """Logins that succeed right after a warning of repeated failures.
+
+    ``fails`` counts the failures directly before, ``new_ip`` says whether the
+    user never logged in from the address before, and ``purchases`` counts what
+    was bought before the user's next login.
+    """
+    limit, order = duration_seconds(within), ["epoch_s", "seq"]
+    logins = one_per_key(read_logins(spark, data_dir).select("seq", "user_id", "ip", "login_state", "epoch_s"))
+    failed = is_exactly("login_state", "fail")
+    placed = position_in_group(logins, ["user_id"], order, time_bucket("epoch_s", bucket_seconds))
+    before = previous_rows(
+        placed, ["user_id"], order, time_bucket("epoch_s", bucket_seconds), 2, ["login_state"]
+    )
+    broken = previous_match(before, ["user_id"], order, bucket_seconds, ~failed, ["pos"], "_other")
+    after_warning = (
+        is_exactly("login_state", "success") & (F.col("prev1.login_state") == "fail")
+        & (F.col("prev2.login_state") == "fail") & (F.col("prev1.epoch_s") - F.col("prev2.epoch_s") <= limit)
+    )
+    taken = broken.where(after_warning).select(
+        "seq", "user_id", "ip", "epoch_s",
+        (F.col("pos") - 1 - F.coalesce(F.col("_other.pos"), F.lit(0))).alias("fails"),
+    )
+    known = logins.where(is_exactly("login_state", "success") & F.col("ip").isNotNull()).groupBy("user_id", "ip").agg(
+        F.min(F.struct("epoch_s", "seq")).alias("_first")
+    )
+    bought = purchases_after(
+        spark, data_dir, logins.withColumn("login_seq", F.col("seq")), ["login_seq"]
+    ).groupBy(F.col("login_seq").alias("seq")).agg(F.count(F.lit(1)).alias("purchases"))
+    return taken.join(known, ["user_id", "ip"], "left").join(bought, "seq", "left").select(
+        "seq", "user_id", event_time_seconds("epoch_s").alias("login_time"), "ip", "fails",
+        (F.col("_first.seq") == F.col("seq")).alias("new_ip"),
+        F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases"),
+    )
+
+
+def next_items(spark: SparkSession, data_dir: str, size: int = 5, gap_seconds: int = 1800) -> DataFrame:
+    """For each item, the ``size`` items that most users view directly after it in the same visit."""
+    order, bucket = ["epoch_s", "seq"], time_bucket("epoch_s", gap_seconds)
+    events = one_per_key(
+        read_behavior(spark, data_dir).select("seq", "user_id", "item_id", "behavior", "epoch_s")
+    )
+    # A visit is named by its first event, which is the last one before a row that follows a pause.
+    paused = previous_rows(events, ["user_id"], order, bucket, 1, [])
+    starts = F.coalesce(F.col("epoch_s") - F.col("prev1.epoch_s") >= gap_seconds, F.lit(True))
+    marked = paused.withColumn("_starts", starts).withColumn("_own", F.col("seq"))
+    visits = previous_match(marked, ["user_id"], order, gap_seconds, F.col("_starts"), ["_own"], "_start")
+    views = visits.where(is_exactly("behavior", "pv")).select(
+        "user_id", "seq", "epoch_s", "item_id", F.when(F.col("_starts"), F.col("seq")).otherwise(F.col("_start._own")).alias("visit")
+    )
+    steps = previous_rows(views, ["user_id"], order, bucket, 1, ["item_id", "visit"], "from").where(
+        (F.col("from1.visit") == F.col("visit")) & (F.col("from1.item_id") != F.col("item_id"))
+    ).select(F.col("from1.item_id").alias("item_id"), F.col("item_id").alias("next_item_id"), "user_id").distinct()
+    users = steps.groupBy("item_id", "next_item_id").agg(F.count(F.lit(1)).alias("users"))
+    best = Window.partitionBy("item_id").orderBy(F.desc("users"), "next_item_id")
+    return users.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).select(
+        "item_id", F.col("rank").cast("long").alias("rank"), "next_item_id", "users"
+    )

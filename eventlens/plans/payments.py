@@ -74,16 +74,20 @@ def _unmatched_receipts(recs: DataFrame, pairs: DataFrame) -> DataFrame:
     return recs.join(pairs.select("receipt_seq"), "receipt_seq", "left_anti")
 
 
-def tx_reconcile(spark: SparkSession, data_dir: str, tolerance: str = "5 seconds") -> DataFrame:
+def tx_reconcile(spark: SparkSession, data_dir: str, tolerance: str | None = "5 seconds") -> DataFrame:
     """Matched pairs within ``tolerance`` either way, plus each side's leftovers.
 
     ``status`` is ``matched``, ``unmatched_pay`` (receipt columns NULL) or
     ``unmatched_receipt`` (payment columns NULL).  The leftovers are anti
-    joins on the arrival numbers of the matched pairs.
+    joins on the arrival numbers of the matched pairs.  With ``tolerance=None``
+    payments and receipts match on the transaction id alone, however far apart.
     """
-    limit = duration_seconds(tolerance)
     pays, recs = _inputs(spark, data_dir)
-    pairs = matched_pairs(pays, recs, limit, limit)
+    if tolerance is None:
+        pairs = pays.join(recs, F.col("tx_id") == F.col("r_tx_id")).drop("r_tx_id")
+    else:
+        limit = duration_seconds(tolerance)
+        pairs = matched_pairs(pays, recs, limit, limit)
     null_long, null_ts, null_str = (F.lit(None).cast(t) for t in ("long", "timestamp", "string"))
     matched = pairs.select(
         F.lit("matched").alias("status"),

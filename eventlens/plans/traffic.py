@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.predicates import is_exactly
 from eventlens.functions.text import SLOT_BITS, SLOT_SEED, slot_hash
-from eventlens.functions.time import duration_micros
+from eventlens.functions.time import duration_micros, utc_date
 from eventlens.operators.distinct import bitmap_distinct, running_first_seen
 from eventlens.operators.windows import end_timestamp, tumbling_counts
 from eventlens.plans.common import views
@@ -143,3 +144,19 @@ def running_unique_visitors(
     return firsts.select(
         end_timestamp(F.col("_end"), size_us).alias("window_end"), "seq", "user_id", "cnt"
     )
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new visitors view pages on later days.
+
+    Columns ``first_day, day, new_visitors, visitors, retention``.  Views are
+    first reduced to one row per user and UTC day.
+    """
+    views = read_behavior(spark, data_dir).where(is_exactly("behavior", "pv"))
+    days = views.select("user_id", utc_date("epoch_s").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    groups = days.join(first, "user_id").groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("visitors"))
+    new = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("new_visitors"))
+    return groups.join(new, "first_day").select(
+        "first_day", "day", "new_visitors", "visitors", (F.col("visitors") / F.col("new_visitors")).alias("retention")
+    )

@@ -68,9 +68,15 @@ def feed_ingest_stream(
     return start_batches(records, handle, checkpoint, trigger=trigger)
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """One row per topic position."""
+    first = rows.groupBy(*POSITION).agg(F.first(F.struct(*rows.columns)).alias("_row"))
+    return first.select("_row.*")
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return BatchTable(f"{path}/events", EVENTS).rows(spark).dropDuplicates(POSITION)
+    return once(BatchTable(f"{path}/events", EVENTS).rows(spark))
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return BatchTable(f"{path}/rejects", REJECTS).rows(spark).dropDuplicates(POSITION)
+    return once(BatchTable(f"{path}/rejects", REJECTS).rows(spark))
