@@ -65,8 +65,6 @@ JOBS: dict[str, Job] = {
     "watermark_delays": Job(store.watermark_delays),
     "weblog_parse": Job(weblog.weblog_parse, others={"rejects": weblog.weblog_rejects}),
     "hot_pages": Job(weblog.hot_pages, others={"late": weblog.weblog_late_rows}),
-    "feed_publish": Job(feed.feed_publish),
-    "feed_ingest": Job(feed.feed_ingest, others={"rejects": feed.feed_rejects}),
     "marketing_by_channel": Job(marketing.marketing_by_channel),
     "marketing_total": Job(marketing.marketing_total),
     "ad_clicks_by_province": Job(ads.ad_clicks_by_province, others={"blacklist": ads.blacklist_warnings}),
@@ -96,16 +94,19 @@ JOBS: dict[str, Job] = {
 }
 
 #: Jobs that keep their own tables and take up only what has arrived since their last run.
-GROWING: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+GROWING: dict[str, Callable[[SparkSession, str, str], DataFrame | dict[str, DataFrame]]] = {
     "unique_visitors_bitmap": visitors.update,
     "event_store_load": store.load,
+    "feed_publish": feed.publish_new,
+    "feed_ingest": feed.ingest_new,
 }
 
 
 def run(spark: SparkSession, name: str, data_dir: str, out: str) -> dict[str, DataFrame]:
     """Write the job's outputs below ``out`` and return them, read back."""
     if name in GROWING:
-        return {outputs.RESULT: GROWING[name](spark, data_dir, out)}
+        found = GROWING[name](spark, data_dir, out)
+        return found if isinstance(found, dict) else {outputs.RESULT: found}
     job = JOBS[name]
     result = job.plan(spark, data_dir)
     if job.keys:

@@ -44,18 +44,17 @@ def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         read_marketing(spark, data_dir)
         .where(F.col("behavior").isin("CLICK", "INSTALL"))
         .select("seq", "user_id", "behavior", "channel", "epoch_ms")
+    ).withColumn("click_seq", F.col("seq")).withColumn("click_ms", F.col("epoch_ms"))
+    credited = previous_match(
+        events, ["user_id"], ["epoch_ms", "seq"], 3_600_000, F.col("behavior") == "CLICK",
+        ["click_seq", "click_ms", "channel"], "click",
     )
-    before = Window.partitionBy("user_id").orderBy("epoch_ms", "seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    click = F.when(F.col("behavior") == "CLICK", F.struct("seq", "epoch_ms", "channel"))
-    credited = events.withColumn("click", F.last(click, ignorenulls=True).over(before))
     return credited.where("behavior = 'INSTALL'").select(
         "seq", "user_id",
         F.timestamp_millis("epoch_ms").alias("install_time"),
         F.col("channel").alias("install_channel"),
-        F.col("click.seq").alias("click_seq"),
-        F.timestamp_millis("click.epoch_ms").alias("click_time"),
+        F.col("click.click_seq").alias("click_seq"),
+        F.timestamp_millis("click.click_ms").alias("click_time"),
         F.col("click.channel").alias("click_channel"),
     )
 
@@ -122,24 +121,35 @@ def suspicious_users(spark: SparkSession, data_dir: str, cap: int = 100) -> Data
     return users.join(added, "user_id", "left").na.fill(0, ["page_views", "purchases"])
 
 
+def visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Behaviour events with ``visit``, the arrival number of the first event of their visit.
+
+    A pause of ``gap_seconds`` starts a new visit.  A visit may be as long as a
+    user's whole history, so its start is carried from one stretch of time to
+    the next instead of sorting the user's events in one task.
+    """
+    order = ["epoch_s", "seq"]
+    events = one_per_key(read_behavior(spark, data_dir).select("seq", "user_id", "item_id", "behavior", "epoch_s"))
+    paused = previous_rows(events, ["user_id"], order, time_bucket("epoch_s", gap_seconds), 1, [])
+    starts = F.coalesce(F.col("epoch_s") - F.col("prev1.epoch_s") >= gap_seconds, F.lit(True))
+    marked = paused.withColumn("_starts", starts).withColumn("first_seq", F.col("seq")).drop("prev1")
+    found = previous_match(marked, ["user_id"], order, gap_seconds, F.col("_starts"), ["first_seq"], "_before")
+    return found.withColumn(
+        "visit", F.when(F.col("_starts"), F.col("seq")).otherwise(F.col("_before.first_seq"))
+    ).drop("_starts", "first_seq", "_before")
+
+
 def visit_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Split each user's events into visits; a pause of ``gap_seconds`` starts a new one."""
-    events = one_per_key(
-        read_behavior(spark, data_dir).select("seq", "user_id", "item_id", "behavior", "epoch_s")
-    )
-    order = Window.partitionBy("user_id").orderBy("epoch_s", "seq")
-    pause = F.col("epoch_s") - F.lag("epoch_s").over(order)
-    starts = events.withColumn("_start", F.when(F.coalesce(pause >= gap_seconds, F.lit(True)), F.col("epoch_s")))
-    visits = starts.withColumn("_visit", F.last("_start", ignorenulls=True).over(order))
+    """One row per visit: its span, events, page views, items seen and purchases."""
     viewed = F.col("behavior").eqNullSafe("pv")
-    return visits.groupBy("user_id", "_visit").agg(
+    return visits(spark, data_dir, gap_seconds).groupBy("user_id", "visit").agg(
         event_time_seconds(F.min("epoch_s")).alias("visit_start"),
         event_time_seconds(F.max("epoch_s")).alias("visit_end"),
         F.count("*").alias("events"),
         F.count_if(viewed).alias("page_views"),
         F.count_distinct(F.when(viewed, F.col("item_id"))).alias("items"),
         F.count_if(F.col("behavior").eqNullSafe("buy")).alias("purchases"),
-    ).drop("_visit")
+    ).drop("visit")
 
 
 def purchases_after(spark: SparkSession, data_dir: str, marks: DataFrame, fields: list[str]) -> DataFrame:
@@ -219,17 +229,7 @@ def account_takeovers(
 def next_items(spark: SparkSession, data_dir: str, size: int = 5, gap_seconds: int = 1800) -> DataFrame:
     """For each item, the ``size`` items that most users view directly after it in the same visit."""
     order, bucket = ["epoch_s", "seq"], time_bucket("epoch_s", gap_seconds)
-    events = one_per_key(
-        read_behavior(spark, data_dir).select("seq", "user_id", "item_id", "behavior", "epoch_s")
-    )
-    # A visit is named by its first event, which is the last one before a row that follows a pause.
-    paused = previous_rows(events, ["user_id"], order, bucket, 1, [])
-    starts = F.coalesce(F.col("epoch_s") - F.col("prev1.epoch_s") >= gap_seconds, F.lit(True))
-    marked = paused.withColumn("_starts", starts).withColumn("_own", F.col("seq"))
-    visits = previous_match(marked, ["user_id"], order, gap_seconds, F.col("_starts"), ["_own"], "_start")
-    views = visits.where(is_exactly("behavior", "pv")).select(
-        "user_id", "seq", "epoch_s", "item_id", F.when(F.col("_starts"), F.col("seq")).otherwise(F.col("_start._own")).alias("visit")
-    )
+    views = visits(spark, data_dir, gap_seconds).where(is_exactly("behavior", "pv"))
     steps = previous_rows(views, ["user_id"], order, bucket, 1, ["item_id", "visit"], "from").where(
         (F.col("from1.visit") == F.col("visit")) & (F.col("from1.item_id") != F.col("item_id"))
     ).select(F.col("from1.item_id").alias("item_id"), F.col("item_id").alias("next_item_id"), "user_id").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from eventlens.functions.predicates import is_exactly
 from eventlens.functions.text import SLOT_BITS, SLOT_SEED, slot_hash
 from eventlens.functions.time import duration_micros, event_time_seconds
-from eventlens.streaming.core import BatchTable, arrivals, start_batches, start_files
+from eventlens.sources.keyed import KeyedTable
+from eventlens.streaming.core import arrivals, start_batches, start_files
 
 WATERMARK_DELAY = "3 hours"
 
@@ -114,8 +115,9 @@ def unique_visitors_bitmap_stream(
 
     New (window, slot) pairs are counted in update mode, so a micro-batch
     yields the new running count of each window it touched.  Those rows go
-    to a ``BatchTable``; ``read_latest_counts`` gives the current count per
-    window (the upsert), and replaying a batch rewrites the same rows.
+    update a keyed table, which ``read_latest_counts`` returns.  It also holds
+    the last batch taken up, so a replayed batch changes nothing, and it is
+    merged now and then, so reading it does not slow down.
     """
     size_us = duration_micros(size)
     counts = visitor_slots(behavior, size, delay, seed, bits).groupBy("window_start").agg(
@@ -126,10 +128,17 @@ def unique_visitors_bitmap_stream(
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)).alias("window_end"),
         "cnt",
     )
-    table = BatchTable(path, HOURLY_COUNT)
-    return start_batches(rows, table.write, checkpoint, output_mode="update", trigger=trigger)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest_counts(batch.sparkSession, path).upsert(batch, checkpoint, batch_id)
 
-def read_latest_counts(spark, path: str) -> DataFrame:
+    return start_batches(rows, handle, checkpoint, output_mode="update", trigger=trigger)
+
+
+def latest_counts(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, HOURLY_COUNT, ["window_end"])
+
+
+def read_latest_counts(spark: SparkSession, path: str) -> DataFrame:
     """The upserted table of ``unique_visitors_bitmap_stream``: latest count per window."""
-    return BatchTable(path, HOURLY_COUNT).latest(spark, ["window_end"])
+    return latest_counts(spark, path).read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens import jobs
+from eventlens.functions.time import log_time
 from eventlens.plans import payments, store, traffic, visitors
 from eventlens.sources import outputs, versions
 from eventlens.sources.keyed import KeyedTable
@@ -75,7 +76,6 @@ SIDES = {
     "tx_reconcile": {"unmatched_payments": payments.unmatched_payments, "unmatched_receipts": payments.unmatched_receipts},
     "ad_clicks_by_province": {"blacklist": jobs.ads.blacklist_warnings},
     "hot_pages": {"late": jobs.weblog.weblog_late_rows},
-    "feed_ingest": {"rejects": jobs.feed.feed_rejects},
     "order_pay_pattern": {"timeouts": lambda *given: jobs.orders.order_pay_timeouts(jobs.orders.order_pay_pattern(*given))},
 }
 
@@ -141,3 +141,30 @@ def test_reconciliation_on_the_id_alone(spark):
     assert counts["matched"] > near["matched"]
     assert found.where("status = 'unmatched_pay'").join(
         found.where("receipt_seq is not null").select("tx_id"), "tx_id", "left_semi").count() == 0
+
+
+def test_topic_is_read_on_from_its_offsets(spark, tmp_path, halves):
+    out = str(tmp_path)
+    for data_dir in (*halves, halves[1]):
+        found = jobs.run(spark, "feed_ingest", data_dir, out)
+        assert rows_of(found["events"]) == rows_of(jobs.feed.feed_ingest(spark, data_dir))
+        assert rows_of(found["rejects"]) == rows_of(jobs.feed.feed_rejects(spark, data_dir))
+    assert len(versions.current(spark, out)["parts"]) == 2
+
+
+def test_each_event_is_published_once(spark, tmp_path, halves):
+    out, sent = str(tmp_path), []
+
+    def unreachable(messages):
+        raise ConnectionError("made up for the test")
+
+    with pytest.raises(ConnectionError):
+        jobs.feed.publish_new(spark, halves[0], out, unreachable)
+    for data_dir in (*halves, halves[1]):
+        jobs.feed.publish_new(spark, data_dir, out, lambda messages: sent.extend(messages.collect()))
+    assert sorted(map(tuple, sent)) == sorted(map(tuple, jobs.feed.feed_publish(spark, halves[1]).collect()))
+
+
+def test_log_time_ends_with_its_seconds(spark):
+    times = spark.createDataFrame([(f"02/02/2026:10:00:00{end}",) for end in ("", "\n", "\r", " ")], "t string")
+    assert [row[0] is not None for row in times.select(log_time("t")).collect()] == [True, False, False, False]
