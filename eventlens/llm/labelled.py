@@ -20,7 +20,8 @@ def sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> Da
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(most)
     )
-    joined = documents.join(F.broadcast(chosen), documents["doc_id"] == chosen["_id"])
+    texts = documents.select("doc_id", "text")
+    joined = texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["_id"])
     return joined.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
