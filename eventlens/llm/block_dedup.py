@@ -14,7 +14,8 @@ Words are parted by ASCII white space.  Rows with unusual content:
 
 * null or empty text has no words and keeps none;
 * a text of fewer than 50 words stays as it is;
-* of equal documents the one with the smallest id stays whole;
+* of equal documents the one with the smallest id stays whole; rows that share
+  an id are documents of their own, in an order that their texts decide;
 * passages are judged on the input, so removing one never saves another;
 * rows without an id are kept and not compared; an empty table gives no rows.
 """
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm import repeats, rolling
+from eventlens.llm import identity, repeats, rolling
 
 BLOCK = 8
 
@@ -80,7 +81,8 @@ def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
 
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id, text, n_words, n_removed``: the text with its kept words joined by one space."""
-    found = repeated_words(documents, window).withColumnRenamed("doc_id", "_id")
+    rows, _ = identity.own_ids(documents)
+    found = repeated_words(identity.texts(rows), window).withColumnRenamed("doc_id", "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,9 +109,9 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                     ["doc_id", "text", "n_words", "n_removed"],
                 )
 
-    joined = documents.select(F.col("doc_id").cast("long"), "text").join(
-        found, F.col("doc_id") == F.col("_id"), "left"
-    )
+    joined = rows.select(
+        "id", F.col("document.doc_id").cast("long").alias("doc_id"), F.col("document.text").alias("text")
+    ).join(found, "id", "left")
     return joined.select("doc_id", "text", "at").mapInArrow(
         cut, "doc_id long, text string, n_words long, n_removed long"
     )

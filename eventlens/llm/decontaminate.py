@@ -294,4 +294,4 @@ def remove(documents: DataFrame, items: DataFrame, window: int = 13, percent: in
     """The documents that are not contaminated, with all their columns."""
     found = contaminated(_find(documents, items, window, PART_CHARS), percent)
     affected = found.where("contaminated").select(F.col("key").alias("affected"))
-    return documents.join(affected, row_key() == F.col("affected"), "left_anti")
+    return documents.join(affected, row_key() == affected["affected"], "left_anti")

@@ -21,7 +21,9 @@ compared by 64-bit hashes.  Rows with unusual content:
 
 * null text and text without words have no shingles and no link;
 * a text of fewer than five words has one shingle, the whole;
-* repeated texts are linked; an empty table gives no rows.
+* repeated texts are linked, also those that share an id; an empty table gives
+  no rows;
+* rows without an id are not linked.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm import repeats, rolling
+from eventlens.llm import identity, repeats, rolling
 from eventlens.llm.components import connected, stored
 
 SHINGLE = 5
@@ -140,8 +142,8 @@ def labelled(pairs: DataFrame, labels: DataFrame, side: str) -> DataFrame:
     ).drop("_label")
 
 
-def link(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id``: the smallest id that links lead to."""
+def link_unique(documents: DataFrame, percent: int) -> DataFrame:
+    """The result of ``link`` for documents of which no two share an id."""
     rows = stored(shingle_sets(documents, percent), "shingle_sets")
     candidates = rows.where("shingles is not null and doc_id is not null")
     same = ["n_shingles", "sum", "xor"]
@@ -198,7 +200,23 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def link(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id``: the smallest id that links lead to."""
+    rows, numbered = identity.own_ids(documents)
+    found = link_unique(identity.texts(rows), percent)
+    if not numbered:
+        return found
+    names = rows.select("id", F.col("document.doc_id").cast("long").alias("name"))
+    own, first = names.toDF("doc_id", "own"), names.toDF("component_id", "first")
+    return found.join(own, "doc_id", "left").join(first, "component_id", "left").select(
+        F.col("own").alias("doc_id"), "n_shingles", F.col("first").alias("component_id")
+    )
+
+
 def keep_one(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each component, that with the smallest id, with all its columns."""
-    extra = link(documents, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_extra"))
-    return documents.join(extra, documents["doc_id"] == extra["_extra"], "left_anti")
+    rows, _ = identity.own_ids(documents)
+    extra = link_unique(identity.texts(rows), percent).where("doc_id != component_id").select(
+        F.col("doc_id").alias("id")
+    )
+    return rows.join(extra, "id", "left_anti").select("document.*")

@@ -58,7 +58,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes | None] = {}
 
     def encode(self, text: str) -> bytes:

@@ -134,9 +134,10 @@ def redact(documents: DataFrame, ledger: str, mark: str = "[removed]") -> DataFr
     """The same rows and columns, with every secret in ``text`` replaced by ``mark``."""
     found = update(documents, ledger).where(F.size("spans") > 0)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    joined = documents.withColumn("_content", content_id(text)).join(
-        found.select(F.col("content_id").alias("_content"), F.col("spans").alias("_spans")),
-        "_content", "left",
+    unused = "_" * max(map(len, documents.columns))  # makes names longer than those of the documents
+    content, spans = f"{unused}content", f"{unused}spans"
+    joined = documents.withColumn(content, content_id(text)).join(
+        found.select(F.col("content_id").alias(content), F.col("spans").alias(spans)), content, "left"
     )
 
     def step(state: Column, span: Column) -> Column:
@@ -148,9 +149,9 @@ def redact(documents: DataFrame, ledger: str, mark: str = "[removed]") -> DataFr
         )
 
     clean = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
         lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))),
     )
     return joined.withColumn(
-        "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
-    ).select(*documents.columns)
+        "text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(clean)
+    ).select(*(f"`{name}`" for name in documents.columns))

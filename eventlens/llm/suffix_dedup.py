@@ -18,6 +18,8 @@ anchor, and share a suffix array over the stretches in which they agree.
 Earlier means a smaller id, or an earlier place in the same document.  Rows
 with unusual content:
 
+* rows that share an id are documents of their own, in an order that their
+  texts decide;
 * null text counts as empty; a text under 100 bytes stays whole;
 * cuts follow bytes and may part a character, so the kept text is binary;
 * rows without an id are kept and not compared; an empty table gives no rows.
@@ -33,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm import repeats, rolling
+from eventlens.llm import identity, repeats, rolling
 
 ANCHOR = 32
 #: Places whose bytes are hashed at once.
@@ -394,7 +396,8 @@ def repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
 
 def remove_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: what is left of each text, as binary."""
-    found = repeated_bytes(documents, window).groupBy(F.col("doc_id").alias("_id")).agg(
+    rows, _ = identity.own_ids(documents)
+    found = repeated_bytes(identity.texts(rows), window).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list("spans").alias("spans")
     )
 
@@ -420,9 +423,9 @@ def remove_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    joined = documents.select(F.col("doc_id").cast("long"), "text").join(
-        found, F.col("doc_id") == F.col("_id"), "left"
-    )
+    joined = rows.select(
+        "id", F.col("document.doc_id").cast("long").alias("doc_id"), F.col("document.text").alias("text")
+    ).join(found, "id", "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
