@@ -21,7 +21,7 @@ Rows with unusual content:
 
 * null or empty text, and text without any term of the examples, is scored as
   a text that resembles no example;
-* which of several examples at equal distance count depends on their order in the index;
+* of several examples at equal distance the first in the index count;
 * without toxic examples every score is close to 0;
 * repeated rows are scored alike; an empty table gives no rows.
 """
@@ -45,7 +45,7 @@ from eventlens.llm.components import stored
 #: Lengths in bytes of the word beginnings that count as terms, beside the whole word.
 BEGINNINGS = (4, 5, 6, 8)
 #: So many of the commonest terms are kept as a table instead of postings.
-COMMON = 1024
+COMMON = 256
 #: Texts that are compared with the examples at once.
 QUERIES = 256
 
@@ -170,32 +170,45 @@ class Index:
         dense = np.zeros((rows, table.shape[1]), dtype=np.float32)
         dense[owner[often], place[often]] = value[often]
         rare = self.by_postings(owner[~often], term[~often], value[~often], rows)
-        # The small addition outweighs the rounding of the sums.
-        bounds = np.maximum.reduceat(rare, np.arange(0, len(table), self.block), axis=1) + dense @ tops.T + 1e-5
-        near = np.full(rare.shape, -1, dtype=np.float32)
-
-        def read(wanted: np.ndarray, least: np.ndarray | None = None) -> None:
-            """Similarities to the wanted blocks; ``least`` gets the last neighbour found in a text's block."""
+        bounds = np.maximum.reduceat(rare, np.arange(0, len(table), self.block), axis=1) + dense @ tops.T
+        unread = bounds > 0
+        bounds += 1e-5  # outweighs the rounding of the sums
+        near = np.zeros((rows, most), dtype=np.float32)
+        which = np.full((rows, most), -1)
+        for size in (1, 2, bounds.shape[1]):
+            # Blocks with the highest bounds first, so that most others can't reach the neighbours found.
+            unread &= bounds >= near[:, -1:]
+            wanted = unread
+            if size < bounds.shape[1]:
+                high = np.argpartition(np.where(unread, bounds, 0), -size, axis=1)[:, -size:]
+                wanted = np.zeros_like(unread)
+                np.put_along_axis(wanted, high, np.take_along_axis(unread, high, axis=1), axis=1)
+            found = [(np.repeat(np.arange(rows), most), which.ravel(), near.ravel())]
             for number in np.flatnonzero(wanted.any(axis=0)):
                 texts = np.flatnonzero(wanted[:, number])
                 own = slice(number * self.block, (number + 1) * self.block)
-                found = rare[texts, own] + dense[texts] @ table[own].T
+                similar = rare[texts, own] + dense[texts] @ table[own].T
                 if leave_out is not None:
                     place = leave_out[texts] - own.start
-                    inside = np.flatnonzero((place >= 0) & (place < found.shape[1]))
-                    found[inside, place[inside]] = -1
-                near[texts, own] = found
-                if least is not None and found.shape[1] >= most:
-                    least[texts] = np.partition(found, -most, axis=1)[:, -most]
-
-        best, least = np.zeros(bounds.shape, dtype=bool), np.full(rows, -1, dtype=np.float32)
-        best[np.arange(rows), bounds.argmax(axis=1)] = True
-        read(best, least)
-        read(~best & (bounds >= least[:, None]))
-        which = np.sort(np.argpartition(near, -most, axis=1)[:, -most:], axis=1)
-        best = np.take_along_axis(near, which, axis=1)
-        order = np.argsort(-best, axis=1, kind="stable")
-        return np.maximum(np.take_along_axis(best, order, axis=1), 0), np.take_along_axis(which, order, axis=1)
+                    inside = np.flatnonzero((place >= 0) & (place < similar.shape[1]))
+                    similar[inside, place[inside]] = 0
+                least = near[texts, -1]
+                if similar.shape[1] > most:
+                    least = np.maximum(least, np.partition(similar, -most, axis=1)[:, -most])
+                text, place = np.nonzero((similar > 0) & (similar >= least[:, None]))
+                found.append((texts[text], place + own.start, similar[text, place]))
+            text, example, similar = (np.concatenate(part) for part in zip(*found, strict=True))
+            order = np.lexsort((example, -similar, text))
+            starts = np.searchsorted(text[order], np.arange(rows))
+            first = order[starts[:, None] + np.arange(most)]
+            near, which = similar[first], example[first]
+            unread = unread & ~wanted
+        for text in np.flatnonzero(which[:, -1] < 0):
+            # Too few examples resemble the text at all; the others are equally far.
+            own = which[text][which[text] >= 0]
+            rest = np.setdiff1d(np.arange(len(self.labels)), own)[:most - len(own)]
+            which[text] = np.append(own, rest)
+        return near, which
 
     def votes(self, data: np.ndarray, bounds: np.ndarray, leave_out: np.ndarray | None = None) -> tuple:
         """For each text the number of its terms that examples have, and its neighbours' votes.
