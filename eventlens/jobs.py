@@ -96,6 +96,7 @@ JOBS: dict[str, Job] = {
 #: Jobs that keep their own tables and take up only what has arrived since their last run.
 GROWING: dict[str, Callable[[SparkSession, str, str], DataFrame | dict[str, DataFrame]]] = {
     "unique_visitors_bitmap": visitors.update,
+    "running_unique_visitors": visitors.follow,
     "event_store_load": store.load,
     "feed_publish": feed.publish_new,
     "feed_ingest": feed.ingest_new,

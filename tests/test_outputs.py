@@ -110,6 +110,23 @@ def test_visitor_bitmaps_take_up_new_views_only(spark, tmp_path, halves):
     assert [versions.current(spark, f"{out}/{name}") for name in ("bitmaps", "latest")] == before
 
 
+def test_running_visitors_go_on_where_they_stopped(spark, tmp_path, halves):
+    """Two half runs give what one full run gives, also if the second had to be repeated."""
+    out = str(tmp_path)
+    for data_dir in halves:
+        found = rows_of(visitors.follow(spark, data_dir, out, arrival_bucket=64))
+        assert found and found == rows_of(traffic.running_unique_visitors(spark, data_dir))
+        if data_dir == halves[0]:
+            bitmaps = versions.current(spark, f"{out}/bitmaps")
+    assert rows_of(visitors.counts(spark, out).read()) == rows_of(traffic.unique_visitors_bitmap(spark, halves[1]))
+    # As if the run had ended before its bitmaps were stored.
+    versions.replace(spark, f"{out}/bitmaps", bitmaps)
+    assert rows_of(visitors.follow(spark, halves[1], out)) == found
+    parts = versions.current(spark, f"{out}/running")
+    assert rows_of(visitors.follow(spark, halves[1], out)) == found
+    assert versions.current(spark, f"{out}/running") == parts and len(parts) == 2
+
+
 def test_event_store_adds_each_event_once(spark, tmp_path, halves):
     out = str(tmp_path)
     for data_dir in (*halves, halves[1]):
