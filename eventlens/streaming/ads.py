@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from eventlens.functions.time import SECONDS_PER_DAY, utc_text
 from eventlens.plans.ads import warning_text
@@ -25,17 +14,7 @@ from eventlens.streaming.panes import PaneWindows
 
 WATERMARK_DELAY = "3 hours"
 
-CAPPED = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("user_id", LongType()),
-        StructField("ad_id", LongType()),
-        StructField("province", StringType()),
-        StructField("city", StringType()),
-        StructField("epoch_s", LongType()),
-        StructField("passed", BooleanType()),
-    ]
-)
+CLICK = ["seq", "user_id", "ad_id", "province", "city", "epoch_s"]
 
 PASSED = StructType(
     [
@@ -66,42 +45,58 @@ PROVINCE_COUNTS = StructType(
     ]
 )
 
-COUNTER = StructType([StructField("clicks", LongType()), StructField("last_seq", LongType())])
+COUNTED = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("ad_id", LongType()),
+        StructField("clicks", LongType()),
+        StructField("last_seq", LongType()),
+        StructField("local_day", LongType()),
+    ]
+)
 
+COUNTER = ["user_id", "ad_id", "local_day"]
 
-def capped_clicks(
-    clicks: DataFrame, cap: int = 100, utc_offset_hours: int = 8
-) -> DataFrame:
-    """Every click with ``passed``: whether it is among the first ``cap`` of its day.
 
-    The counter is kept per (user, ad, local day) and clicks are counted in
-    arrival (``seq``) order; a copy (``seq`` not above the last counted) is
-    skipped.  Each click is emitted in the micro-batch it arrives in, however
-    late it is, so the counters (two numbers each) are kept for good.
+class ClickCounters:
+    """Clicks so far per (user, ad, local day), carried from one micro-batch to the next.
+
+    Each micro-batch stores how many clicks it added per counter, and a later
+    one reads back only the days that its own clicks fall on.  Counters are
+    kept for good, so a click counts however late it is.
     """
-    offset = utc_offset_hours * 3600
-    day = F.floor((F.col("epoch_s") + F.lit(offset)) / F.lit(SECONDS_PER_DAY))
-    timed = clicks.select(
-        "seq", "user_id", "ad_id", "province", "city", "epoch_s",
-        day.alias("local_day"),
-    )
 
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clicks_so_far, last_seq = state.get if state.exists else (0, None)
-        rows = pd.concat(list(batches)).sort_values("seq")
-        if last_seq is not None:
-            rows = rows[rows["seq"] > last_seq]
-        rows = rows.drop_duplicates("seq")
-        position = clicks_so_far + pd.RangeIndex(1, len(rows) + 1)
-        out = rows[["seq", "user_id", "ad_id", "province", "city", "epoch_s"]].copy()
-        out["passed"] = position <= cap
-        if len(rows):
-            state.update((int(clicks_so_far + len(rows)), int(rows["seq"].iloc[-1])))
-        yield out
-
-    return timed.groupBy("user_id", "ad_id", "local_day").applyInPandasWithState(
-        count, CAPPED, COUNTER, "append", GroupStateTimeout.NoTimeout
-    )
+    def __init__(self, path: str, cap: int, utc_offset_hours: int):
+        self.table = BatchTable(path, COUNTED)
+        self.cap, self.offset_s = cap, utc_offset_hours * 3600
+
+    def capped(self, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """The clicks of a micro-batch with ``passed``: whether each is among the first of its day.
+
+        Clicks are counted in arrival (``seq``) order; a copy (``seq`` not
+        above the last counted) is left out.  The result is persisted.
+        """
+        day = F.floor((F.col("epoch_s") + F.lit(self.offset_s)) / F.lit(SECONDS_PER_DAY))
+        timed = clicks.select(*CLICK, day.alias("local_day"))
+        days = [row[0] for row in timed.select("local_day").distinct().collect()]
+        before = self.table.read(clicks.sparkSession, before=batch_id).where(F.col("local_day").isin(days))
+        # Earlier counts have no seq, so they sort before the new clicks of their counter.
+        in_order = Window.partitionBy(*COUNTER).orderBy(F.col("seq").asc_nulls_first())
+        is_new = F.col("seq") > F.greatest(F.coalesce("_counted", F.lit(-1 << 63)), F.coalesce("_previous", F.lit(-1 << 63)))
+        rows = (
+            timed.withColumn("clicks", F.lit(1).cast("long"))
+            .unionByName(before.select(*COUNTER, "clicks", "last_seq"), allowMissingColumns=True)
+            .withColumn("_counted", F.max("last_seq").over(in_order))
+            .withColumn("_previous", F.lag("seq").over(in_order))
+            .where(F.col("seq").isNull() | is_new)
+            .withColumn("_position", F.sum("clicks").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(F.col("seq").isNotNull())
+            .select(*CLICK, "local_day", (F.col("_position") <= self.cap).alias("passed"))
+            .persist()
+        )
+        added = rows.groupBy(*COUNTER).agg(F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq"))
+        self.table.write(added, batch_id, partition_by=["local_day"])
+        return rows
 
 
 def _split(batch: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
@@ -125,16 +120,16 @@ def ad_click_cap_stream(
     """Passed clicks to ``{path}/passed`` and one warning per blocked click to ``{path}/blacklist``."""
     passed_table = BatchTable(f"{path}/passed", PASSED)
     blacklist = BatchTable(f"{path}/blacklist", BLACKLIST)
+    counters = ClickCounters(f"{path}/counters", cap, utc_offset_hours)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(clicks: DataFrame, batch_id: int) -> None:
+        batch = counters.capped(clicks, batch_id)
         passed, blocked = _split(batch, cap)
         passed_table.write(passed, batch_id)
         blacklist.write(blocked, batch_id)
         batch.unpersist()
 
-    capped = capped_clicks(clicks, cap, utc_offset_hours)
-    return start_batches(capped, handle, checkpoint, trigger=trigger)
+    return start_batches(clicks, handle, checkpoint, trigger=trigger)
 
 
 def ad_clicks_by_province_stream(
@@ -150,7 +145,7 @@ def ad_clicks_by_province_stream(
 ) -> StreamingQuery:
     """Passed clicks per province per sliding window, written once per window.
 
-    The cap runs in the stream's state; its passed clicks feed a pane table
+    The cap counts on from the stored counters; its passed clicks feed a pane table
     in the same micro-batch, so no second stream is needed and each window
     is finalised when the watermark passes its end.  Blocked clicks go to
     ``{path}/blacklist``, windows to ``{path}/windows``.
@@ -158,9 +153,10 @@ def ad_clicks_by_province_stream(
     panes = PaneWindows(f"{path}/state", [("province", StringType())], size, slide, delay)
     windows = BatchTable(f"{path}/windows", PROVINCE_COUNTS)
     blacklist = BatchTable(f"{path}/blacklist", BLACKLIST)
+    counters = ClickCounters(f"{path}/counters", cap, utc_offset_hours)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(clicks: DataFrame, batch_id: int) -> None:
+        batch = counters.capped(clicks, batch_id)
         passed, blocked = _split(batch, cap)
         blacklist.write(blocked, batch_id)
         counts = panes.windows(passed, batch_id)
@@ -172,8 +168,7 @@ def ad_clicks_by_province_stream(
         )
         batch.unpersist()
 
-    capped = capped_clicks(clicks, cap, utc_offset_hours)
-    return start_batches(capped, handle, checkpoint, trigger=trigger)
+    return start_batches(clicks, handle, checkpoint, trigger=trigger)
 
 
 def read_passed(spark: SparkSession, path: str) -> DataFrame:

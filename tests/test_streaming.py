@@ -18,7 +18,7 @@ from eventlens import schemas
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.feed import decode_behavior
 from eventlens.sources.topic import topic_records
-from eventlens.streaming import logins, marketing, orders
+from eventlens.streaming import ads, logins, marketing, orders
 from eventlens.streaming.core import BatchTable, await_all
 from eventlens.streaming.panes import PaneWindows
 
@@ -145,3 +145,15 @@ def test_topic_records_decode_like_the_dump(spark):
     record = topic_records(kafka).withColumn("e", decode_behavior(F.col("payload"))).first()
     assert (record.partition_no, record.msg_offset) == (2, 41)
     assert (record.e.user_id, record.e.item_id, record.e.behavior) == (7, 8, "pv")
+
+
+def test_click_counters_count_on_without_a_call_per_counter(spark, tmp_path):
+    counters = ads.ClickCounters(str(tmp_path / "counters"), cap=2, utc_offset_hours=8)
+    columns = "user_id long, ad_id long, province string, city string, epoch_s long, seq long"
+    first = spark.createDataFrame([(1, 9, "a", None, T0, 1), (1, 9, "a", None, T0, 1), (2, 9, None, None, T0, 2)], columns)
+    second = spark.createDataFrame([(1, 9, "a", None, T0, 1), (1, 9, "a", None, T0, 4), (1, 9, "a", None, T0, 3)], columns)
+    capped = [counters.capped(clicks, i) for i, clicks in enumerate([first, second])]
+    assert [sorted((r.seq, r.passed) for r in rows.collect()) for rows in capped] == [
+        [(1, True), (2, True)], [(3, True), (4, False)]
+    ]
+    assert "Pandas" not in capped[1]._jdf.queryExecution().toString()
