@@ -16,9 +16,9 @@ from pyspark.sql.types import (
 )
 
 from eventlens.functions.predicates import is_exactly
-from eventlens.operators.ranking import top_counts
 from eventlens.sources.feed import decode_behavior
 from eventlens.streaming.core import BatchTable, arrivals, start_batches, start_files
+from eventlens.streaming.panes import PaneWindows
 from eventlens.streaming.traffic import WATERMARK_DELAY, stream_views
 
 TOPIC_KEY = ["topic", "partition_no", "msg_offset"]
@@ -42,27 +42,30 @@ def change_schema(key: str, key_type=LongType()) -> StructType:
 
 
 def closed_window_ranking(
-    counts: DataFrame,
+    events: DataFrame,
     key: str,
     path: str,
     checkpoint: str,
     n: int,
+    size: str,
+    slide: str,
+    delay: str,
     key_type=LongType(),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Rank the final counts of each window as it closes, top ``n`` per window.
+    """Rank the events of each window by ``key`` as it closes, top ``n`` per window.
 
-    ``counts`` is an append-mode windowed count (``window_end, key, cnt``).
-    A window's rows are all released in the micro-batch whose watermark
-    passes its end, so ranking one micro-batch at a time ranks each window
-    exactly once and completely.
+    Each micro-batch adds its pane counts to a table next to the output and
+    ranks the windows whose end the watermark has passed with it, so each
+    window is ranked once and completely.
     """
     table = BatchTable(path, ranking_schema(key, key_type))
+    panes = PaneWindows(f"{path}/_panes", [(key, key_type)], size, slide, delay)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        table.write(top_counts(batch, key, n), batch_id)
+        table.write(panes.closed_ranking(batch, batch_id, n), batch_id)
 
-    return start_batches(counts, rank, checkpoint, trigger=trigger)
+    return start_batches(events.select(key, "ts"), rank, checkpoint, trigger=trigger)
 
 
 def hot_items_stream(
@@ -79,11 +82,8 @@ def hot_items_stream(
 
     Output rows ``window_end, rank, item_id, cnt`` in a ``BatchTable``.
     """
-    counts = stream_views(behavior, delay).groupBy(F.window("ts", size, slide), "item_id").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    rows = counts.select(F.col("window.end").alias("window_end"), "item_id", "cnt")
-    return closed_window_ranking(rows, "item_id", path, checkpoint, n, trigger=trigger)
+    views = stream_views(behavior, delay)
+    return closed_window_ranking(views, "item_id", path, checkpoint, n, size, slide, delay, trigger=trigger)
 
 
 def read_ranking(spark: SparkSession, path: str, key: str = "item_id", key_type=LongType()) -> DataFrame:
@@ -129,12 +129,8 @@ def hot_items_feed_stream(
         F.timestamp_seconds("_event.epoch_s").alias("ts"),
     )
     views = arrivals(events, "ts", delay, TOPIC_KEY).where(is_exactly("behavior", "pv"))
-    counts = views.groupBy(F.window("ts", size, slide), "item_id").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    rows = counts.select(F.col("window.end").alias("window_end"), "item_id", "cnt")
     ranking = closed_window_ranking(
-        rows, "item_id", path, f"{checkpoint}/ranking", n, trigger=trigger
+        views, "item_id", path, f"{checkpoint}/ranking", n, size, slide, delay, trigger=trigger
     )
     malformed = decoded.where(F.col("_event").isNull()).select(*QUARANTINE.fieldNames())
     quarantine = start_files(
@@ -146,33 +142,11 @@ def hot_items_feed_stream(
     return [ranking, quarantine]
 
 
-def revise_ranking(
-    updates: DataFrame, previous: DataFrame, key: str, n: int
-) -> tuple[DataFrame, DataFrame]:
-    """New top ``n`` of the windows touched by ``updates``, and the changes.
-
-    ``updates`` holds the new running counts (``window_end, key, cnt``) of the
-    keys that changed; ``previous`` the current ranking rows.  Counts only
-    grow, so a key that is neither ranked nor updated still ranks below every
-    ranked key, and the new top ``n`` of a window is the top ``n`` of its
-    previous ranking and its updated keys.  Work per micro-batch is bounded
-    by the updates, not by all keys of the touched windows.
-    """
-    touched = updates.select("window_end").distinct()
-    before = previous.join(touched, "window_end", "left_semi")
-    candidates = (
-        before.select("window_end", key, F.col("cnt").alias("_old"))
-        .join(updates, ["window_end", key], "full_outer")
-        .select("window_end", key, F.coalesce("cnt", "_old").alias("cnt"))
-    )
-    after = top_counts(candidates, key, n)
-    columns = ["window_end", "rank", key, "cnt"]
-    changes = (
-        before.select(*columns).exceptAll(after.select(*columns)).withColumn("is_add", F.lit(False))
-    ).unionByName(
-        after.select(*columns).exceptAll(before.select(*columns)).withColumn("is_add", F.lit(True))
-    )
-    return after, changes.select("is_add", *columns)
+def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``before`` that no longer hold, and those of ``after`` that are new."""
+    gone = before.exceptAll(after).withColumn("is_add", F.lit(False))
+    new = after.exceptAll(before).withColumn("is_add", F.lit(True))
+    return gone.unionByName(new).select("is_add", *after.columns)
 
 
 WINDOW_HOUR = "window_hour"
@@ -184,48 +158,48 @@ def _window_hour(col: str = "window_end"):
 
 
 def ranking_change_stream(
-    counts: DataFrame,
+    events: DataFrame,
     key: str,
     path: str,
     checkpoint: str,
     n: int,
+    size: str,
+    slide: str,
+    delay: str,
     key_type=LongType(),
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Retractions and additions of ranking rows after every micro-batch.
 
-    ``counts`` is an update-mode windowed count (``window_end, key, cnt``).
-    The current ranking lives in ``{path}/ranking`` (an upsert table: per
-    window, the rows of the last batch that touched it) and the changes in
-    ``{path}/changes``; both are replay-safe ``BatchTable`` folders.  The
-    ranking is partitioned by window-end hour, and a micro-batch reads back
-    only the hours its updates fall in, so its work is bounded by the span
+    Each micro-batch adds its pane counts to ``{path}/panes`` and ranks the
+    open windows it changes.  The current ranking lives in ``{path}/ranking``
+    (an upsert table: per window, the rows of the last batch that ranked it)
+    and the changes in ``{path}/changes``; all are replay-safe ``BatchTable``
+    folders.  The ranking is partitioned by window-end hour, and a micro-batch
+    reads back only the hours it ranks, so its work is bounded by the span
     of open windows, not by the age of the stream.
     """
     schema = ranking_schema(key, key_type)
+    panes = PaneWindows(f"{path}/panes", [(key, key_type)], size, slide, delay)
     ranking = BatchTable(
         f"{path}/ranking", StructType([*schema.fields, StructField(WINDOW_HOUR, LongType())])
     )
     changes = BatchTable(f"{path}/changes", change_schema(key, key_type))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        hours = batch.agg(
-            F.min(_window_hour()).alias("lo"), F.max(_window_hour()).alias("hi")
-        ).first()
-        touched = (
-            F.col(WINDOW_HOUR).between(hours["lo"], hours["hi"])
-            if hours["lo"] is not None
-            else F.lit(False)
-        )
-        previous = ranking.latest(spark, ["window_end"], before=batch_id, where=touched)
-        after, diff = revise_ranking(batch, previous.select(*schema.fieldNames()), key, n)
+        after, span = panes.open_ranking(batch, batch_id, n)
+        after = after.persist()
+        first, last = span or (0, -1)
+        touched = F.col(WINDOW_HOUR).between(first // HOUR_US, last // HOUR_US) & F.unix_micros(
+            "window_end"
+        ).between(first, last)
+        previous = ranking.latest(batch.sparkSession, ["window_end"], before=batch_id, where=touched)
+        diff = ranking_changes(previous.select(*schema.fieldNames()), after)
         ranking.write(after.withColumn(WINDOW_HOUR, _window_hour()), batch_id, partition_by=[WINDOW_HOUR])
         changes.write(diff, batch_id)
-        batch.unpersist()
+        after.unpersist()
 
-    return start_batches(counts, revise, checkpoint, output_mode="update", trigger=trigger)
+    return start_batches(events.select(key, "ts"), revise, checkpoint, trigger=trigger)
 
 
 def read_changes(spark: SparkSession, path: str, key: str = "item_id", key_type=LongType()) -> DataFrame:
@@ -258,8 +232,5 @@ def hot_items_changes(
     Unlike ``hot_items_stream`` this reports rankings while windows are still
     open, retracting a row whenever a later micro-batch changes it.
     """
-    counts = stream_views(behavior, delay).groupBy(F.window("ts", size, slide), "item_id").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    rows = counts.select(F.col("window.end").alias("window_end"), "item_id", "cnt")
-    return ranking_change_stream(rows, "item_id", path, checkpoint, n, trigger=trigger)
+    views = stream_views(behavior, delay)
+    return ranking_change_stream(views, "item_id", path, checkpoint, n, size, slide, delay, trigger=trigger)

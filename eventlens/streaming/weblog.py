@@ -87,19 +87,17 @@ def hot_pages_stream(
 ) -> list[StreamingQuery]:
     """Top ``n`` pages per sliding window, revised as allowed late requests arrive.
 
-    Page counts run in update mode under a watermark of ``delay +
-    lateness``: a window keeps accepting requests until the watermark passes
+    Pages are ranked under a watermark of ``delay + lateness``: a window keeps accepting requests until the watermark passes
     its end, and each micro-batch revises the rankings of the windows it
     touched (``{path}/ranking`` holds the current ranking, ``{path}/changes``
     the retractions and additions).  A second query writes the requests too
     late for every window to ``{path}/late``.
     """
     watermark = f"{(duration_micros(delay) + duration_micros(lateness)) // 1000} milliseconds"
-    pages = page_requests(parsed_requests(lines)).withWatermark("ts", watermark)
-    counts = pages.groupBy(F.window("ts", size, slide), "url").agg(F.count(F.lit(1)).alias("cnt"))
-    rows = counts.select(F.col("window.end").alias("window_end"), "url", "cnt")
+    pages = page_requests(parsed_requests(lines))
     ranking = ranking_change_stream(
-        rows, "url", path, f"{checkpoint}/ranking", n, key_type=StringType(), trigger=trigger
+        pages, "url", path, f"{checkpoint}/ranking", n, size, slide, watermark,
+        key_type=StringType(), trigger=trigger,
     )
     late = weblog_late_rows_stream(
         lines, path, f"{checkpoint}/late", size, slide, delay, lateness, trigger=trigger
