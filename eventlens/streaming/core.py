@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch_id"
@@ -75,6 +78,59 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             raise error
 
 
+#: Groups of keys that ``step_keys`` hands to Python, each with one state.
+KEY_GROUPS = 512
+
+
+def step_keys(
+    events: DataFrame,
+    key: str,
+    step: Callable[[int, object, list[tuple], int], tuple[list[tuple], object, int | None]],
+    schema: StructType,
+    timers: bool = True,
+) -> DataFrame:
+    """Run ``step`` for every key with new events, many keys per Python call.
+
+    ``step(key, saved, rows, watermark_ms)`` gets what was saved for the key
+    (None at first) and its new rows without the key, all whole numbers.  It
+    returns output rows, what to save (None to forget the key), and the time
+    in milliseconds at which to call it again without rows, if any.  Keys are
+    hashed into ``KEY_GROUPS`` groups, so the cost of a call and of a state
+    row is not paid for each key.
+    """
+    columns = [c for c in events.columns if c not in (key, "ts")]
+    grouped = events.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)))
+
+    def run(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        saved = {k: (value, wake) for k, value, wake in json.loads(state.get[0])} if state.exists else {}
+        watermark = state.getCurrentWatermarkMs() if timers else 0
+        rows: dict[int, list[tuple]] = {}
+        if not state.hasTimedOut:
+            for batch in batches:
+                for k, *row in zip(batch[key].tolist(), *(batch[c].tolist() for c in columns)):
+                    rows.setdefault(k, []).append(tuple(row))
+        due = [k for k, (_, wake) in saved.items() if wake is not None and wake < watermark and k not in rows]
+        out = []
+        for k in [*rows, *due]:
+            found, value, wake = step(k, saved.pop(k, (None, None))[0], rows.get(k, []), watermark)
+            out += found
+            if value is not None:
+                saved[k] = (value, wake)
+        if saved:
+            state.update((json.dumps([[k, *v] for k, v in saved.items()]),))
+            wakes = [wake for _, wake in saved.values() if wake is not None]
+            if wakes:
+                state.setTimeoutTimestamp(max(min(wakes), watermark + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    timeout = GroupStateTimeout.EventTimeTimeout if timers else GroupStateTimeout.NoTimeout
+    saved_keys = StructType([StructField("keys", StringType())])
+    return grouped.groupBy("_group").applyInPandasWithState(run, schema, saved_keys, "append", timeout)
+
+
 class BatchTable:
     """A Parquet folder written one micro-batch at a time, safe to replay.
 

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.time import duration_seconds
-from eventlens.streaming.core import start_files
+from eventlens.streaming.core import start_files, step_keys
 
 PAIR_WARNING = StructType(
     [
@@ -35,16 +30,6 @@ RUN_WARNING = StructType(
     ]
 )
 
-LAST_EVENT = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("epoch_s", LongType()),
-        StructField("failed", LongType()),
-    ]
-)
-
-BUFFER = StructType([StructField("events", StringType())])
-
 
 def _events(logins: DataFrame) -> DataFrame:
     return logins.select(
@@ -78,28 +63,23 @@ def login_fail_stream(
     limit = duration_seconds(within)
     message = f"login fail 2 times in {limit}s"
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = state.get if state.exists else None
-        rows = pd.concat(list(batches)).sort_values("seq")
+    def step(user_id: int, last: list | None, rows: list[tuple], _: int) -> tuple:
         out = []
-        for seq, epoch_s, failed in zip(rows["seq"], rows["epoch_s"], rows["failed"]):
+        for seq, epoch_s, failed in sorted(rows):
             if last is not None and seq <= last[0]:
                 continue
             if failed and last is not None and last[2] and abs(epoch_s - last[1]) <= limit:
-                out.append((key[0], last[1], epoch_s, message, seq))
-            last = (int(seq), int(epoch_s), int(failed))
-        state.update(last)
-        if out:
-            yield pd.DataFrame(out, columns=PAIR_WARNING.fieldNames())
-
-    warnings = _events(logins).groupBy("user_id").applyInPandasWithState(
-        step, PAIR_WARNING, LAST_EVENT, "append", GroupStateTimeout.NoTimeout
-    )
+                out.append((user_id, last[1], epoch_s, message, seq))
+            last = [seq, epoch_s, failed]
+        return out, last, None
+
+    events = _events(logins).select("user_id", "seq", "epoch_s", "failed")
+    warnings = step_keys(events, "user_id", step, PAIR_WARNING, timers=False)
     return start_files(warnings, path, checkpoint, trigger=trigger)
 
 
 def release_in_order(
-    buffered: list[list[int]], incoming: pd.DataFrame, watermark_ms: int, released: list[int] | None
+    buffered: list[list[int]], incoming: list[tuple], watermark_ms: int, released: list[int] | None
 ) -> tuple[list[list[int]], list[list[int]]]:
     """Split buffered plus incoming ``[epoch_s, seq, ...]`` events at the watermark.
 
@@ -108,8 +88,7 @@ def release_in_order(
     events at or before the last released (time, seq) are dropped.
     """
     held = {e[1]: e for e in buffered}
-    for row in incoming.itertuples(index=False):
-        event = [int(v) for v in row]
+    for event in map(list, incoming):
         if released is not None and (event[0], event[1]) <= (released[0], released[1]):
             continue
         held.setdefault(event[1], event)
@@ -141,15 +120,10 @@ def login_fail_runs_stream(
     limit = duration_seconds(within)
     keep = times - 1
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        saved = json.loads(state.get[0]) if state.exists else {"wait": [], "tail": []}
-        incoming = pd.concat(list(batches)) if not state.hasTimedOut else pd.DataFrame()
-        incoming = incoming[["epoch_s", "seq", "failed"]] if len(incoming) else incoming
-        watermark = state.getCurrentWatermarkMs()
+    def step(user_id: int, saved: dict | None, rows: list[tuple], watermark: int) -> tuple:
+        saved = saved or {"wait": [], "tail": []}
         tail = saved["tail"]
-        ready, waiting = release_in_order(
-            saved["wait"], incoming, watermark, tail[-1] if tail else None
-        )
+        ready, waiting = release_in_order(saved["wait"], rows, watermark, tail[-1] if tail else None)
         out = []
         for event in ready:
             tail = (tail + [event])[-times:]
@@ -157,7 +131,7 @@ def login_fail_runs_stream(
                 span = tail[-1][0] - tail[0][0]
                 if span < limit:
                     out.append(
-                        (key[0], tail[0][0], tail[-1][0],
+                        (user_id, tail[0][0], tail[-1][0],
                          f"login fail for {times} times in {span + 1}s", tail[0][1])
                     )
         tail = tail[-keep:] if keep else []
@@ -168,14 +142,9 @@ def login_fail_runs_stream(
         else:
             wake = None
         if wake is None or (not waiting and wake < watermark):
-            state.remove()
-        else:
-            state.update((json.dumps({"wait": waiting, "tail": tail}),))
-            state.setTimeoutTimestamp(max(wake, watermark + 1))
-        if out:
-            yield pd.DataFrame(out, columns=RUN_WARNING.fieldNames())
+            return out, None, None
+        return out, {"wait": waiting, "tail": tail}, wake
 
-    warnings = _timed(logins, delay).groupBy("user_id").applyInPandasWithState(
-        step, RUN_WARNING, BUFFER, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    events = _timed(logins, delay).select("user_id", "epoch_s", "seq", "failed", "ts")
+    warnings = step_keys(events, "user_id", step, RUN_WARNING)
     return start_files(warnings, path, checkpoint, trigger=trigger)

@@ -13,13 +13,14 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens import schemas
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.feed import decode_behavior
 from eventlens.sources.topic import topic_records
 from eventlens.streaming import ads, logins, marketing, orders
-from eventlens.streaming.core import BatchTable, await_all
+from eventlens.streaming.core import BatchTable, await_all, start_files, step_keys
 from eventlens.streaming.panes import PaneWindows
 
 FAR = 4_102_444_800  # 2100-01-01, past every window and timer
@@ -157,3 +158,17 @@ def test_click_counters_count_on_without_a_call_per_counter(spark, tmp_path):
         [(1, True), (2, True)], [(3, True), (4, False)]
     ]
     assert "Pandas" not in capped[1]._jdf.queryExecution().toString()
+
+
+def test_keys_of_a_stream_share_python_calls_and_keep_their_own_state(spark, tmp_path):
+    def step(user_id, saved, rows, watermark_ms):
+        total = (saved or 0) + len(rows)
+        return [(user_id, total)], total, None
+
+    counted = StructType([StructField("user_id", LongType()), StructField("n", LongType())])
+    batches = [[(u, None, None, T0, u) for u in range(2000)], [(7, None, None, T0, 2001)]]
+    stream = arrivals(spark, str(tmp_path), schemas.LOGINS, batches).select("user_id", "seq")
+    out = str(tmp_path / "out")
+    await_all([start_files(step_keys(stream, "user_id", step, counted, timers=False), out, str(tmp_path / "ck"))])
+    assert sorted(r.n for r in spark.read.parquet(out).where("user_id = 7").collect()) == [1, 2]
+    assert spark.read.parquet(out).count() == 2001
