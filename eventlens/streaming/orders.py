@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from eventlens.functions.time import duration_seconds
 from eventlens.plans.orders import PAID, PAID_LATE, PAID_NO_CREATE, TIMED_OUT
-from eventlens.streaming.core import BatchTable, start_batches
+from eventlens.streaming.core import BatchTable, start_batches, step_keys
 from eventlens.streaming.logins import release_in_order
 
 PATTERN_ROWS = StructType(
@@ -34,8 +30,6 @@ STATUS_ROWS = StructType(
     ]
 )
 
-BUFFER = StructType([StructField("events", StringType())])
-
 CREATE, PAY, OTHER = 1, 2, 0
 
 
@@ -69,12 +63,9 @@ def order_pay_pattern_stream(
     """
     limit = duration_seconds(within)
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        saved = json.loads(state.get[0]) if state.exists else {"wait": [], "open": [], "last": None}
-        incoming = pd.concat(list(batches)) if not state.hasTimedOut else pd.DataFrame()
-        incoming = incoming[["epoch_s", "seq", "kind"]] if len(incoming) else incoming
-        watermark = state.getCurrentWatermarkMs()
-        ready, waiting = release_in_order(saved["wait"], incoming, watermark, saved["last"])
+    def step(order_id: int, saved: dict | None, rows: list[tuple], watermark: int) -> tuple:
+        saved = saved or {"wait": [], "open": [], "last": None}
+        ready, waiting = release_in_order(saved["wait"], rows, watermark, saved["last"])
         open_creates, out = saved["open"], []
         for epoch_s, seq, kind in ready:
             if kind == PAY:
@@ -83,29 +74,24 @@ def order_pay_pattern_stream(
                         "payed" if epoch_s - c_epoch < limit
                         else f"timeout {(c_epoch + limit) * 1000}"
                     )
-                    out.append((key[0], c_seq, state_text))
+                    out.append((order_id, c_seq, state_text))
                 open_creates = []
             elif kind == CREATE:
                 open_creates.append([epoch_s, seq])
         still_open = []
         for c_epoch, c_seq in open_creates:
             if (c_epoch + limit) * 1000 <= watermark:
-                out.append((key[0], c_seq, f"timeout {(c_epoch + limit) * 1000}"))
+                out.append((order_id, c_seq, f"timeout {(c_epoch + limit) * 1000}"))
             else:
                 still_open.append([c_epoch, c_seq])
         last = ready[-1][:2] if ready else saved["last"]
         wakes = [e[0] * 1000 for e in waiting[:1]] + [(c[0] + limit) * 1000 for c in still_open[:1]]
-        if wakes:
-            state.update((json.dumps({"wait": waiting, "open": still_open, "last": last}),))
-            state.setTimeoutTimestamp(max(min(wakes), watermark + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=PATTERN_ROWS.fieldNames())
-
-    matches = _typed(orders, delay).groupBy("order_id").applyInPandasWithState(
-        step, PATTERN_ROWS, BUFFER, "append", GroupStateTimeout.EventTimeTimeout
-    )
+        if not wakes:
+            return out, None, None
+        return out, {"wait": waiting, "open": still_open, "last": last}, min(wakes)
+
+    events = _typed(orders, delay).select("order_id", "epoch_s", "seq", "kind", "ts")
+    matches = step_keys(events, "order_id", step, PATTERN_ROWS)
     payed = BatchTable(f"{path}/payed", PATTERN_ROWS)
     timeouts = BatchTable(f"{path}/timeouts", PATTERN_ROWS)
 
@@ -125,15 +111,6 @@ def read_pattern(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-STATUS_STATE = StructType(
-    [
-        StructField("create_s", LongType()),
-        StructField("pay_s", LongType()),
-        StructField("seen", StringType()),
-    ]
-)
-
-
 def order_timeout_stream(
     orders: DataFrame,
     path: str,
@@ -158,36 +135,30 @@ def order_timeout_stream(
     """
     limit = duration_seconds(timeout)
 
-    def settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        create_s, pay_s, seen = state.get if state.exists else (None, None, "[]")
-        if state.hasTimedOut:
-            state.update((None, None, seen))
+    def settle(order_id: int, saved: list | None, rows: list[tuple], watermark: int) -> tuple:
+        create_s, pay_s, seen = saved or (None, None, [])
+        if not rows:
             result = TIMED_OUT if create_s is not None else PAID_NO_CREATE
-            yield _status_frame(key[0], result, create_s, pay_s)
-            return
-        known = set(json.loads(seen))
-        rows = pd.concat(list(batches)).sort_values(["epoch_s", "seq"])
-        rows = rows[~rows["seq"].isin(known) & rows["kind"].isin([CREATE, PAY])]
-        for epoch_s, kind in zip(rows["epoch_s"], rows["kind"]):
+            return [_status(order_id, result, create_s, pay_s)], [None, None, seen], None
+        known = set(seen)
+        for epoch_s, seq, kind in sorted(rows):
+            if seq in known or kind not in (CREATE, PAY):
+                continue
             if kind == CREATE and create_s is None:
-                create_s = int(epoch_s)
+                create_s = epoch_s
             elif kind == PAY and pay_s is None:
-                pay_s = int(epoch_s)
-        seen = json.dumps(sorted(known.union(rows["seq"].tolist())))
+                pay_s = epoch_s
+        seen = sorted(known.union(seq for _, seq, kind in rows if kind in (CREATE, PAY)))
         if create_s is not None and pay_s is not None:
-            state.update((None, None, seen))
             result = PAID if pay_s < create_s + limit else PAID_LATE
-            yield _status_frame(key[0], result, create_s, pay_s)
-            return
-        state.update((create_s, pay_s, seen))
+            return [_status(order_id, result, create_s, pay_s)], [None, None, seen], None
         if create_s is None and pay_s is None:
-            return
+            return [], [None, None, seen], None
         wake = (create_s + limit) * 1000 if create_s is not None else pay_s * 1000
-        state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
+        return [], [create_s, pay_s, seen], max(wake, watermark + 1)
 
-    states = _typed(orders, delay).groupBy("order_id").applyInPandasWithState(
-        settle, STATUS_ROWS, STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    events = _typed(orders, delay).select("order_id", "epoch_s", "seq", "kind", "ts")
+    states = step_keys(events, "order_id", settle, STATUS_ROWS)
     settled = BatchTable(f"{path}/orders", STATUS_ROWS)
     exceptions = BatchTable(f"{path}/exceptions", STATUS_ROWS)
 
@@ -200,18 +171,9 @@ def order_timeout_stream(
     return start_batches(states, handle, checkpoint, trigger=trigger)
 
 
-def _status_frame(order_id, result: str, create_s, pay_s) -> pd.DataFrame:
-    def stamp(seconds):
-        return pd.Timestamp(seconds, unit="s") if seconds is not None else pd.NaT
-
-    return pd.DataFrame(
-        {
-            "order_id": [order_id],
-            "result_state": [result],
-            "create_time": [stamp(create_s)],
-            "pay_time": [stamp(pay_s)],
-        }
-    )
+def _status(order_id: int, result: str, create_s: int | None, pay_s: int | None) -> tuple:
+    create, pay = (pd.NaT if v is None else pd.Timestamp(v, unit="s") for v in (create_s, pay_s))
+    return order_id, result, create, pay
 
 
 def read_order_states(spark: SparkSession, path: str) -> DataFrame:
