@@ -69,3 +69,14 @@ def test_hot_items_pushes_the_view_filter_and_prunes_columns(spark):
 def test_ingest_reads_with_the_fixed_schema(spark, tmp_path):
     table = ingest.behavior_ingest(spark, scale_dir("sf0.001"), str(tmp_path / "events"))
     assert table.columns == ["seq", "user_id", "item_id", "category_id", "behavior", "ts"]
+
+
+def operator_lines(text: str, start: str) -> list[str]:
+    """The lines of a formatted plan that begin with ``start``, such as grouping keys."""
+    return [line for line in text.splitlines() if line.startswith(start)]
+
+
+@pytest.mark.parametrize("job", [weblog.page_counts_with_lateness])
+def test_window_counts_group_panes_and_not_a_row_per_window(spark, job):
+    keys = operator_lines(plan_text(job(spark, scale_dir("sf0.001"))), "Keys")
+    assert keys and all("_end" not in line for line in keys)
