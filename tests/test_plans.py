@@ -76,7 +76,7 @@ def operator_lines(text: str, start: str) -> list[str]:
     return [line for line in text.splitlines() if line.startswith(start)]
 
 
-@pytest.mark.parametrize("job", [weblog.page_counts, weblog.page_counts_with_lateness])
+@pytest.mark.parametrize("job", [items.item_view_counts, weblog.page_counts, weblog.page_counts_with_lateness])
 def test_window_counts_group_panes_and_not_a_row_per_window(spark, job):
     keys = operator_lines(plan_text(job(spark, scale_dir("sf0.001"))), "Keys")
     assert keys and all("_end" not in line for line in keys)
