@@ -80,3 +80,7 @@ def operator_lines(text: str, start: str) -> list[str]:
 def test_window_counts_group_panes_and_not_a_row_per_window(spark, job):
     keys = operator_lines(plan_text(job(spark, scale_dir("sf0.001"))), "Keys")
     assert keys and all("_end" not in line for line in keys)
+
+
+def test_the_replayed_ranking_counts_only_items_that_can_be_ranked(spark):
+    assert "_least" in plan_text(items.hot_items_replay(spark, scale_dir("sf0.001")))
