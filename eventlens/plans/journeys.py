@@ -124,19 +124,27 @@ def suspicious_users(spark: SparkSession, data_dir: str, cap: int = 100) -> Data
 def visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Behaviour events with ``visit``, the arrival number of the first event of their visit.
 
-    A pause of ``gap_seconds`` starts a new visit.  A visit may be as long as a
-    user's whole history, so its start is carried from one stretch of time to
-    the next instead of sorting the user's events in one task.
+    A pause of ``gap_seconds`` starts a new visit.  Time is cut into slots of
+    that length.  Events of a user in one slot always share a visit, so the
+    first and last event of each slot decide where visits start, and the events
+    themselves are moved once.
     """
-    order = ["epoch_s", "seq"]
-    events = one_per_key(read_behavior(spark, data_dir).select("seq", "user_id", "item_id", "behavior", "epoch_s"))
-    paused = previous_rows(events, ["user_id"], order, time_bucket("epoch_s", gap_seconds), 1, [])
-    starts = F.coalesce(F.col("epoch_s") - F.col("prev1.epoch_s") >= gap_seconds, F.lit(True))
-    marked = paused.withColumn("_starts", starts).withColumn("first_seq", F.col("seq")).drop("prev1")
-    found = previous_match(marked, ["user_id"], order, gap_seconds, F.col("_starts"), ["first_seq"], "_before")
-    return found.withColumn(
-        "visit", F.when(F.col("_starts"), F.col("seq")).otherwise(F.col("_before.first_seq"))
-    ).drop("_starts", "first_seq", "_before")
+    events = (
+        read_behavior(spark, data_dir)
+        .select("seq", "user_id", "item_id", "behavior", "epoch_s", time_bucket("epoch_s", gap_seconds).alias("slot"))
+        .repartition("user_id", "slot")
+    )
+    events = one_per_key(events)
+    by_time = Window.partitionBy("user_id").orderBy("slot")
+    slots = (
+        events.groupBy("user_id", "slot")
+        .agg(F.min(F.struct("epoch_s", "seq")).alias("_first"), F.max("epoch_s").alias("_last"))
+        .withColumn("_before", F.lag("_last").over(by_time))
+    )
+    starts = F.coalesce(F.col("_first.epoch_s") - F.col("_before") >= gap_seconds, F.lit(True))
+    started = slots.select("user_id", "slot", F.when(starts, F.col("_first.seq")).alias("_start"))
+    found = started.select("user_id", "slot", F.last("_start", ignorenulls=True).over(by_time).alias("visit"))
+    return events.join(found, ["user_id", "slot"])
 
 
 def visit_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:

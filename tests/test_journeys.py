@@ -55,3 +55,13 @@ def test_busy_transaction_and_trailing_return(spark, tmp_path):
     assert (row.pairs, row.min_lag, row.max_lag, row.avg_lag) == (6_400_000_000, -1, 3, 1.0)
     urls = spark.createDataFrame([("/a.css",), ("/a.css\r",), ("/a.css\n",)], "url string")
     assert urls.where(not_static_asset()).count() == 2
+
+
+def test_visits_run_on_through_many_half_hours(spark, tmp_path):
+    """A visit goes on while pauses stay under 1,800 s, wherever a half hour ends."""
+    times = [1799, 1800, 3599, 5398, 7198, 7198, 9000]
+    save(spark, tmp_path, "behavior_log", ["user_id", "item_id", "category_id", "behavior", "epoch_s", "seq"],
+         [(1, n, 0, "pv", t, n) for n, t in enumerate(times)] * 2)
+    out = journeys.visit_sessions(spark, str(tmp_path))
+    assert sorted((r.visit_start.timestamp(), r.visit_end.timestamp(), r.events, r.items) for r in out.collect()) == [
+        (1799, 5398, 4, 4), (7198, 7198, 2, 2), (9000, 9000, 1, 1)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventlens.plans import ads, feed, ingest, items, logins, marketing, orders, payments, traffic, weblog
+from eventlens.plans import ads, feed, ingest, items, journeys, logins, marketing, orders, payments, traffic, weblog
 from tests.conftest import scale_dir
 
 BATCH_JOBS = {
@@ -84,3 +84,10 @@ def test_window_counts_group_panes_and_not_a_row_per_window(spark, job):
 
 def test_the_replayed_ranking_counts_only_items_that_can_be_ranked(spark):
     assert "_least" in plan_text(items.hot_items_replay(spark, scale_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [journeys.visit_sessions])
+def test_visits_move_each_event_once(spark, job):
+    moved = operator_lines(plan_text(job(spark, scale_dir("sf0.001"))), "Arguments: hashpartitioning(user_id")
+    by_slot = [line for line in moved if "slot" in line]
+    assert by_slot and not [line for line in moved if "_bucket" in line]
