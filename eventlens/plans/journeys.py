@@ -236,7 +236,7 @@ def account_takeovers(
 
 def next_items(spark: SparkSession, data_dir: str, size: int = 5, gap_seconds: int = 1800) -> DataFrame:
     """For each item, the ``size`` items that most users view directly after it in the same visit."""
-    order, bucket = ["epoch_s", "seq"], time_bucket("epoch_s", gap_seconds)
+    order, bucket = ["epoch_s", "seq"], F.col("slot")
     views = visits(spark, data_dir, gap_seconds).where(is_exactly("behavior", "pv"))
     steps = previous_rows(views, ["user_id"], order, bucket, 1, ["item_id", "visit"], "from").where(
         (F.col("from1.visit") == F.col("visit")) & (F.col("from1.item_id") != F.col("item_id"))

@@ -86,7 +86,7 @@ def test_the_replayed_ranking_counts_only_items_that_can_be_ranked(spark):
     assert "_least" in plan_text(items.hot_items_replay(spark, scale_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("job", [journeys.visit_sessions])
+@pytest.mark.parametrize("job", [journeys.visit_sessions, journeys.next_items])
 def test_visits_move_each_event_once(spark, job):
     moved = operator_lines(plan_text(job(spark, scale_dir("sf0.001"))), "Arguments: hashpartitioning(user_id")
     by_slot = [line for line in moved if "slot" in line]
