@@ -161,6 +161,35 @@ def test_sliding_top_n_equals_ranking_all_counts(spark, min_total):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_top_n_moves_no_intervals_of_keys_that_cannot_be_ranked(spark):
+    """Keys are chosen where the rows lie, however large the tables are thought to be."""
+    from eventlens.operators.windows import top_spans
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        spans = spark.range(1000).selectExpr("id % 50 AS k", "id AS _lo", "id + 11 AS _hi", "1L AS _c")
+        text = spark._jvm.PythonSQLUtils.explainString(top_spans(spans, "k", 2, 12)._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_top_n_with_gaps_and_copies_equals_ranking_all_counts(spark):
+    """Rankings hold at the ends of the data, around hours without rows and with rows that come twice."""
+    from eventlens.operators.ranking import top_counts
+    from eventlens.operators.windows import sliding_top_n
+
+    times = [t for t in range(37, 1500) if not 300 < t < 420 and not 700 < t < 733]
+    rows = [(t * 3 + i, (t * 7 + i * i) % (5 if t % 3 else 40), t) for t in times for i in range(3)]
+    once = spark.createDataFrame(rows, "seq long, k long, t long").withColumn("ts", F.timestamp_seconds("t"))
+    twice = once.union(once.where("seq % 4 = 0 OR k > 20"))
+    got = sliding_top_n(twice, "k", 4, "ts", "48 seconds", "4 seconds", copy_key=["seq"])
+    expected = top_counts(sliding_counts(once, ["k"], "ts", "48 seconds", "4 seconds"), "k", 4)
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_long_histories_of_one_key_spread_over_blocks(spark):
     """A single key's windows are counted in several blocks, with the counts of the plain plan."""
     events = spark.range(0, 400).select(F.timestamp_seconds(F.col("id") * 7 % 900 * 3).alias("ts"))
