@@ -1,5 +1,7 @@
 """Physical plans of the batch jobs: JVM-only, no pair explosions, pushed-down scans."""
 
+import re
+
 import pytest
 
 from eventlens.plans import ads, feed, ingest, items, journeys, logins, marketing, orders, payments, traffic, weblog
@@ -86,6 +88,25 @@ def test_the_replayed_ranking_counts_only_items_that_can_be_ranked(spark):
     assert "_least" in plan_text(items.hot_items_replay(spark, scale_dir("sf0.001")))
 
 
+@pytest.mark.parametrize("job", [items.hot_items, items.hot_items_report])
+def test_copies_are_looked_for_only_among_items_that_can_be_ranked(spark, job):
+    plan = job(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    inputs = [
+        next(below for below in plan[at + 1:] if "Join" in below or "Relation" in below)
+        for at, line in enumerate(plan)
+        if re.search(r"Aggregate \[[^]]*\bseq#", line)
+    ]
+    assert inputs and all("Join Inner" in line for line in inputs)
+
+
+def test_hot_pages_parses_the_log_once(spark):
+    """The counts per page are moved once, and what follows reads them from there."""
+    ranking = weblog.hot_pages(spark, scale_dir("sf0.001"))
+    ranking.collect()
+    final = plan_text(ranking).split("Initial Plan")[0].split("\n\n")[0]
+    assert final.count("Scan parquet") == 1
+
+
 @pytest.mark.parametrize("job", [journeys.visit_sessions, journeys.next_items])
 def test_visits_move_each_event_once(spark, job):
     moved = operator_lines(plan_text(job(spark, scale_dir("sf0.001"))), "Arguments: hashpartitioning(user_id")
